@@ -64,3 +64,30 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``podsift`` importable in Python workers, once per application.
+
+    Jobs with a Python stage (decoding, frame energies, recognition, fetching)
+    call this; the package is zipped and distributed with ``addPyFile``, so
+    workers import it whatever their working directory.
+    """
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="podsift-pkg-")) / "podsift.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in root.rglob("*.py"):
+            zf.write(path, Path("podsift") / path.relative_to(root))
+        for path in root.rglob("*.sql"):
+            zf.write(path, Path("podsift") / path.relative_to(root))
+    spark.sparkContext.addPyFile(str(target))
+    _SHIPPED.add(app)
