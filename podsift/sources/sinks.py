@@ -22,6 +22,6 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def echo_events(df: DataFrame, path: str) -> None:
+def echo_events(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write every row as one JSON line to a second, debug output."""
-    df.select(F.to_json(F.struct("*")).alias("value")).write.mode("append").text(path)
+    df.select(F.to_json(F.struct("*")).alias("value")).write.mode(mode).text(path)
