@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podsift.operators.codecs import DecodeError, decode_audio, external_mp3_decoder
+from podsift.operators.partitioning import spread
 
 BYTES_PER_MS = 32  # mono 16 kHz 16-bit
 FRAME_MS = 10
@@ -60,7 +61,7 @@ def normalize_audio(files: DataFrame, key: str = "path", mp3_decoder: Callable |
     content) gives an error row; the job does not fail.
     """
     schema = DECODED_SCHEMA.replace("path", key, 1)
-    return files.select(key, "content").mapInArrow(_decode_batches(key, mp3_decoder), schema)
+    return spread(files.select(key, "content")).mapInArrow(_decode_batches(key, mp3_decoder), schema)
 
 
 def _frame_batches(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

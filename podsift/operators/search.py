@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from podsift.functions.state import effective_transcript
 from podsift.functions.text import normalized_query, tokens
+from podsift.operators.partitioning import spread
 
 # BM25 parameters (Robertson and Zaragoza, 2009).
 K1 = 1.2
@@ -29,12 +30,19 @@ SCORE_DECIMALS = 6
 BROADCAST_QUERY_TERMS = 2_000_000
 
 
-def corpus(episodes: DataFrame) -> DataFrame:
-    """(id, toks): episodes whose transcript has at least one token."""
+def corpus(episodes: DataFrame, cluster_by_id: bool = False) -> DataFrame:
+    """(id, toks): episodes whose transcript has at least one token.
+
+    With ``cluster_by_id`` the transcripts are hash-partitioned by id before
+    tokenising, so later per-document work needs no further shuffle;
+    otherwise they are only spread over enough tasks.
+    """
     text = effective_transcript("transcription")
     # A cheap existence test filters first, so the full tokenisation runs once
     # per kept row instead of once in the filter and again in the projection.
-    return episodes.where(text.rlike(r"[\p{L}\p{N}]")).select("id", tokens(text).alias("toks"))
+    docs = episodes.where(text.rlike(r"[\p{L}\p{N}]")).select("id", text.alias("text"))
+    docs = docs.repartition("id") if cluster_by_id else spread(docs)
+    return docs.select("id", tokens("text").alias("toks"))
 
 
 def term_postings(episodes: DataFrame) -> DataFrame:
@@ -46,9 +54,9 @@ def term_postings(episodes: DataFrame) -> DataFrame:
     )
 
 
-def corpus_size(episodes: DataFrame) -> DataFrame:
+def corpus_size(episodes: DataFrame, cluster_by_id: bool = False) -> DataFrame:
     """One row: n_docs and avgdl of the corpus."""
-    return corpus(episodes).agg(
+    return corpus(episodes, cluster_by_id).agg(
         F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avgdl")
     )
 
@@ -85,7 +93,7 @@ def _fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def doc_term_matches(episodes: DataFrame, qterms: DataFrame) -> DataFrame:
+def doc_term_matches(episodes: DataFrame, qterms: DataFrame, cluster_by_id: bool = True) -> DataFrame:
     """(query, id, term, tf, dl, qtf, df) for every query term found in a document.
 
     Documents are clustered by id once; term counts are then computed and
@@ -94,7 +102,7 @@ def doc_term_matches(episodes: DataFrame, qterms: DataFrame) -> DataFrame:
     broadcast after its size is checked; a larger one is joined by a shuffle
     on the term instead.
     """
-    docs = corpus(episodes).repartition("id")
+    docs = corpus(episodes, cluster_by_id)
     vocab = qterms.select("term").distinct()
     small = _fits_broadcast(qterms, BROADCAST_QUERY_TERMS)
 
@@ -108,9 +116,13 @@ def doc_term_matches(episodes: DataFrame, qterms: DataFrame) -> DataFrame:
     return tf.join(side(qterms), "term").join(side(df), "term")
 
 
-def bm25_from_matches(matches: DataFrame, episodes: DataFrame) -> DataFrame:
-    """(query, id, score): BM25 summed over the matched query terms."""
-    size = corpus_size(episodes).select(F.struct("n_docs", "avgdl")).scalar()
+def bm25_from_matches(matches: DataFrame, episodes: DataFrame, cluster_by_id: bool = True) -> DataFrame:
+    """(query, id, score): BM25 summed over the matched query terms.
+
+    The corpus statistics come from the same (clustered) corpus plan as the
+    matches, so its shuffle is planned once and reused.
+    """
+    size = corpus_size(episodes, cluster_by_id).select(F.struct("n_docs", "avgdl")).scalar()
     n_docs, avgdl = size["n_docs"], size["avgdl"]
     idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
     norm = F.col("tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / avgdl)
@@ -131,14 +143,14 @@ def top_k_per_query(scores: DataFrame, k: int = 10) -> DataFrame:
 def bm25_scores(spark: SparkSession, episodes: DataFrame, q: str | None) -> DataFrame:
     """(id, score) of every corpus episode that contains a term of ``q``."""
     requests = single_query(spark, q)
-    matches = doc_term_matches(episodes, query_terms(requests))
-    return bm25_from_matches(matches, episodes).select("id", "score")
+    matches = doc_term_matches(episodes, query_terms(requests), cluster_by_id=False)
+    return bm25_from_matches(matches, episodes, cluster_by_id=False).select("id", "score")
 
 
 def match_transcripts(spark: SparkSession, episodes: DataFrame, q: str | None) -> DataFrame:
     """(id, matched): corpus episodes with a term of ``q`` and how many distinct ones."""
     requests = single_query(spark, q)
-    matches = doc_term_matches(episodes, query_terms(requests))
+    matches = doc_term_matches(episodes, query_terms(requests), cluster_by_id=False)
     return matches.groupBy("id").agg(F.count(F.lit(1)).alias("matched"))
 
 

@@ -131,8 +131,7 @@ def edited_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def poll_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted poll: items and never-seen episodes."""
-    polls = _t(spark, tables_dir, "feed_bodies")
-    return feeds.poll_yield(polls, feeds.feed_items(polls), _t(spark, tables_dir, "episodes"))
+    return feeds.poll_yield(_t(spark, tables_dir, "feed_bodies"), _t(spark, tables_dir, "episodes"))
 
 
 def approx_unique_items_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
