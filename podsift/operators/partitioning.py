@@ -17,3 +17,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def cluster(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into a fixed number of partitions.
+
+    The count is the larger of the session's shuffle partitions and the
+    default parallelism, and it is kept as given: CPU-heavy work after this
+    shuffle is not merged into a few tasks because its bytes are small.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)

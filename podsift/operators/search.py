@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from podsift.functions.state import effective_transcript
 from podsift.functions.text import normalized_query, tokens
-from podsift.operators.partitioning import spread
+from podsift.operators.partitioning import cluster, spread
 
 # BM25 parameters (Robertson and Zaragoza, 2009).
 K1 = 1.2
@@ -41,7 +41,7 @@ def corpus(episodes: DataFrame, cluster_by_id: bool = False) -> DataFrame:
     # A cheap existence test filters first, so the full tokenisation runs once
     # per kept row instead of once in the filter and again in the projection.
     docs = episodes.where(text.rlike(r"[\p{L}\p{N}]")).select("id", text.alias("text"))
-    docs = docs.repartition("id") if cluster_by_id else spread(docs)
+    docs = cluster(docs, "id") if cluster_by_id else spread(docs)
     return docs.select("id", tokens("text").alias("toks"))
 
 
