@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podsift.operators.codecs import DecodeError, decode_audio, external_mp3_decoder
-from podsift.operators.partitioning import spread
+from podsift.operators.partitioning import broadcast_if_small, spread
 
 BYTES_PER_MS = 32  # mono 16 kHz 16-bit
 FRAME_MS = 10
@@ -232,7 +232,9 @@ def segment_audio(decoded: DataFrame, segments: DataFrame, key: str = "path") ->
     bounds = segments.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("chunk_no", "start_ms", "end_ms"))).alias("b")
     )
-    joined = decoded.where(F.col("error").isNull()).select(key, "pcm").join(bounds, key)
+    # Bounds are small (one row per file); broadcasting them, after a size
+    # check, keeps the PCM where it is instead of shuffling it to the bounds.
+    joined = decoded.where(F.col("error").isNull()).select(key, "pcm").join(broadcast_if_small(bounds), key)
     pieces = F.transform(
         "b",
         lambda s: F.struct(
