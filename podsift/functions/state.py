@@ -17,13 +17,27 @@ def effective_transcript(col: Column | str = "transcription") -> Column:
 
 
 def has_transcript(col: Column | str = "transcription") -> Column:
-    """True when the episode has a finished transcript, empty included."""
-    return effective_transcript(col).isNotNull()
+    """True when the episode has a finished transcript, empty included.
+
+    Written as plain comparisons so that a scan can push it down.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNotNull() & (c != F.lit("null"))
+
+
+def lacks_transcript(col: Column | str = "transcription") -> Column:
+    """True when the transcript is NULL or the legacy string ``"null"``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNull() | (c == F.lit("null"))
 
 
 def is_pending_transcription(
     downloaded: Column | str = "downloaded", transcription: Column | str = "transcription"
 ) -> Column:
-    """Downloaded and still without a transcript; a NULL flag is not downloaded."""
+    """Downloaded and still without a transcript; a NULL flag is not downloaded.
+
+    A NULL flag makes the whole condition NULL, which a filter or a
+    conditional count treats as false.
+    """
     d = F.col(downloaded) if isinstance(downloaded, str) else downloaded
-    return F.coalesce(d, F.lit(False)) & ~has_transcript(transcription)
+    return (d == F.lit(True)) & lacks_transcript(transcription)

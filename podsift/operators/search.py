@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podsift.functions.state import effective_transcript
+from podsift.functions.state import effective_transcript, has_transcript
 from podsift.functions.text import normalized_query, tokens
 from podsift.operators.partitioning import cluster, spread
 
@@ -40,7 +40,9 @@ def corpus(episodes: DataFrame, cluster_by_id: bool = False) -> DataFrame:
     text = effective_transcript("transcription")
     # A cheap existence test filters first, so the full tokenisation runs once
     # per kept row instead of once in the filter and again in the projection.
-    docs = episodes.where(text.rlike(r"[\p{L}\p{N}]")).select("id", text.alias("text"))
+    docs = episodes.where(has_transcript("transcription") & text.rlike(r"[\p{L}\p{N}]")).select(
+        "id", text.alias("text")
+    )
     docs = cluster(docs, "id") if cluster_by_id else spread(docs)
     return docs.select("id", tokens("text").alias("toks"))
 
