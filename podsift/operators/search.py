@@ -118,13 +118,13 @@ def doc_term_matches(episodes: DataFrame, qterms: DataFrame, cluster_by_id: bool
     return tf.join(side(qterms), "term").join(side(df), "term")
 
 
-def bm25_from_matches(matches: DataFrame, episodes: DataFrame, cluster_by_id: bool = True) -> DataFrame:
+def bm25_from_matches(matches: DataFrame, episodes: DataFrame) -> DataFrame:
     """(query, id, score): BM25 summed over the matched query terms.
 
-    The corpus statistics come from the same (clustered) corpus plan as the
-    matches, so its shuffle is planned once and reused.
+    The corpus statistics are a global aggregate of a plain scan (partial
+    counts per task, one row shuffled); they need no clustering.
     """
-    size = corpus_size(episodes, cluster_by_id).select(F.struct("n_docs", "avgdl")).scalar()
+    size = corpus_size(episodes).select(F.struct("n_docs", "avgdl")).scalar()
     n_docs, avgdl = size["n_docs"], size["avgdl"]
     idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
     norm = F.col("tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / avgdl)
@@ -146,7 +146,7 @@ def bm25_scores(spark: SparkSession, episodes: DataFrame, q: str | None) -> Data
     """(id, score) of every corpus episode that contains a term of ``q``."""
     requests = single_query(spark, q)
     matches = doc_term_matches(episodes, query_terms(requests), cluster_by_id=False)
-    return bm25_from_matches(matches, episodes, cluster_by_id=False).select("id", "score")
+    return bm25_from_matches(matches, episodes).select("id", "score")
 
 
 def match_transcripts(spark: SparkSession, episodes: DataFrame, q: str | None) -> DataFrame:
