@@ -6,8 +6,9 @@ measures, which need no model trained on the corpus:
 
 * characters per token,
 * the share of tokens that are single fallback bytes, and
-* the entropy of the text's tokens, as a share of the most that a text of that
-  length could have.
+* the entropy of the text's tokens in stretches of ``STRETCH`` tokens, as a
+  share of the most that such a stretch could have, which doesn't depend on the
+  text's length.
 
 What is ordinary differs between languages, so each language has its own band
 around its median, and documents without a language use their script's band.
@@ -35,10 +36,14 @@ from podsift.session import shared_dir
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
+STRETCH = 128
 
-# How far from its language's median a measure may lie, as a factor.
+# How far from its language's median a measure may lie, as a factor.  Entropy is
+# only too low, and in short texts it varies more: their factor grows by
+# ``ENTROPY_SLACK`` over the number of words.
 CHARS_PER_TOKEN_FACTOR = 1.25
-ENTROPY_FACTOR = 1.35
+ENTROPY_FACTOR = 1.05
+ENTROPY_SLACK = 2.0
 # How much above the median the share of fallback bytes may lie.
 MORE_FALLBACK = 0.05
 # A language with fewer documents than this uses its script's band.
@@ -70,6 +75,22 @@ def _model(path: str):
     return model, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
 
+def stretch_entropy(ids: np.ndarray, stretch: int = STRETCH) -> float:
+    """Mean entropy of the stretches that cover the tokens, 1 if all differ.
+
+    The last stretch ends with the text and may overlap the one before.
+    """
+    stretch = min(stretch, len(ids))
+    if stretch == 1:
+        return 1.0
+    whole = ids[: len(ids) // stretch * stretch].reshape(-1, stretch)
+    rows = np.sort(np.vstack((whole, ids[-stretch:])) if len(ids) % stretch else whole, axis=1)
+    new = np.ones(rows.shape, dtype=bool)
+    new[:, 1:] = rows[:, 1:] != rows[:, :-1]
+    counts = np.diff(np.append(np.flatnonzero(new), rows.size))
+    return float(1 - (counts * np.log2(counts)).sum() / (rows.size * np.log2(stretch)))
+
+
 def repeated_words(words: list[str], window: int = WINDOW) -> int:
     """How many words lie in a window of words found twice or more."""
     windows = list(zip(*(words[i:] for i in range(window))))
@@ -107,16 +128,10 @@ def measure_documents(docs: DataFrame, keep: list[str], model_path: str) -> Data
 
         def measures(text, ids):
             words = re.findall(WORD, text)
-            counts = np.unique(ids, return_counts=True)[1] if ids else np.zeros(0)
             fertility = (None, None, None)
             if ids:
-                shares = counts / len(ids)
-                most = np.log2(min(len(ids), len(is_byte))) or 1.0
-                fertility = (
-                    len(text) / len(ids),
-                    float(is_byte[ids].mean()),
-                    float(-(shares * np.log2(shares)).sum() / most),
-                )
+                ids = np.array(ids)
+                fertility = (len(text) / len(ids), float(is_byte[ids].mean()), stretch_entropy(ids))
             return (
                 script_of(text),
                 len(words),
@@ -136,8 +151,15 @@ def measure_documents(docs: DataFrame, keep: list[str], model_path: str) -> Data
     return per_document(docs, keep, MEASURES, worker)
 
 
-def _inside(value: str, median: str, factor: float) -> Column:
-    return F.col(value).between(F.col(median) / factor, F.col(median) * factor)
+def _usual() -> Column:
+    """Whether a document's measures lie in its ``band`` of medians."""
+    chars, usual_chars = F.col("chars_per_token"), F.col("band.chars_per_token")
+    lowest = F.col("band.token_entropy") / (ENTROPY_FACTOR + ENTROPY_SLACK / F.col("n_words"))
+    return (
+        chars.between(usual_chars / CHARS_PER_TOKEN_FACTOR, usual_chars * CHARS_PER_TOKEN_FACTOR)
+        & (F.col("token_entropy") >= lowest)
+        & (F.col("fallback_share") <= F.col("band.fallback_share") + MORE_FALLBACK)
+    )
 
 
 def judge_documents(docs: DataFrame, model_path: str, keep: list[str] = ["doc_id"]) -> DataFrame:
@@ -150,38 +172,30 @@ def judge_documents(docs: DataFrame, model_path: str, keep: list[str] = ["doc_id
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     )
     sound = measured.where(~F.col("base_failed"))
-    middle = [
-        F.percentile_approx(name, 0.5).alias(f"{name}_median")
-        for name in ("chars_per_token", "fallback_share", "token_entropy")
-    ]
-    languages = (
-        sound.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), *middle)
-        .where((F.col("documents") >= LEAST_DOCUMENTS) & F.col("lang").isNotNull())
-        .select("lang", F.struct(*(f"{n}_median" for n in _NAMES)).alias("of_language"))
+    medians = F.struct(
+        *(F.percentile_approx(n, 0.5).alias(n) for n in ("chars_per_token", "fallback_share", "token_entropy"))
     )
-    scripts = sound.groupBy("script").agg(*middle).select(
-        "script", F.struct(*(f"{n}_median" for n in _NAMES)).alias("of_script")
+    languages = (
+        sound.where(F.col("lang").isNotNull())
+        .groupBy("lang")
+        .agg(F.count(F.lit(1)).alias("documents"), medians.alias("of_language"))
+        .where(F.col("documents") >= LEAST_DOCUMENTS)
+        .drop("documents")
     )
+    scripts = sound.groupBy("script").agg(medians.alias("of_script"))
     banded = (
-        measured.join(languages, "lang", "left").join(scripts, "script", "left")
+        measured.join(languages, "lang", "left")
+        .join(scripts, "script", "left")
         .withColumn("band", F.coalesce("of_language", "of_script"))
     )
-    usual = (
-        _inside("chars_per_token", "band.chars_per_token_median", CHARS_PER_TOKEN_FACTOR)
-        & _inside("token_entropy", "band.token_entropy_median", ENTROPY_FACTOR)
-        & (F.col("fallback_share") <= F.col("band.fallback_share_median") + MORE_FALLBACK)
-    )
     made = [f.split()[0] for f in MEASURES.split(", ")]
     return banded.select(
         *(c for c in keep if c not in made),
         *made,
         "base_failed",
-        (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(_usual(), F.lit(False))).alias("kept"),
     )
 
 
-_NAMES = ("chars_per_token", "fallback_share", "token_entropy")
-
-
 def default_model(folder: str | None = None) -> str:
     return vocabulary("piece_bpe_32k.model", folder)
