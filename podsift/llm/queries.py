@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podsift.llm import byte_pairs, near_duplicates, quality, token_counts
+from podsift.llm import byte_pairs, language, near_duplicates, packing, quality, token_counts
 from podsift.llm.common import read_documents
 
 
@@ -32,3 +32,21 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from four fifths of the labelled ones.
+
+    ``held_out`` marks the last fifth, on which accuracy can be measured.
+    """
+    docs = read_documents(spark, tables_dir).withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    )
+    dictionaries = language.learn_dictionaries(docs.where(~F.col("held_out")))
+    return language.identify_languages(docs, dictionaries, ["doc_id", "held_out"])
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    packed = packing.pack_documents(read_documents(spark, tables_dir), packing.default_tokenizer())
+    return packed.drop("ids")
