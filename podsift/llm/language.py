@@ -3,8 +3,9 @@
 A compressor that has seen a language writes a text of that language in fewer
 bytes.  Every language gets a raw-content dictionary of zstandard made from
 some of its labelled texts; a text is compressed with each dictionary in turn,
-and the language that gives the smallest result is the answer.  Case is ignored.  If the second
-smallest is hardly larger, the answer isn't reliable.
+and the language that gives the smallest result is the answer.  If the second
+smallest is hardly larger, the answer isn't reliable.  Only letters count, and
+their case doesn't.
 
 Dictionaries come from a bounded sample: at most ``SAMPLE_TEXTS`` texts and
 ``DICTIONARY_BYTES`` bytes for each language.  Predictions read whole texts, in
@@ -16,6 +17,8 @@ has every text if there is no labelled text to learn from.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +27,10 @@ from podsift.llm.common import per_document
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 200
 DICTIONARY_BYTES = 96 * 1024
-# What one text may give a dictionary, so that a few long texts don't fill it.
-BYTES_PER_TEXT = 2048
+# Characters that one text may give a dictionary, so that a few long texts don't fill it.
+CHARS_PER_TEXT = 2048
 BLOCK_BYTES = 8 * 1024
-LEVEL = 3
+LEVEL = 6
 # The second-best result must be larger by this share of the best.
 NARROW_MARGIN = 0.01
 
@@ -36,6 +39,11 @@ def has_letter(text: str = "text") -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
+def letters(text: str) -> bytes:
+    """The words of a text in lower case, without digits and punctuation."""
+    return re.sub(r"[\W\d_]+", " ", text.lower()).encode()
+
+
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """language -> dictionary content, from ``doc_id``, ``text`` and ``lang``.
 
@@ -52,13 +60,13 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     )
     sample = (
         usable.join(chosen, ["doc_id", "lang"])
-        .select("lang", "place", F.encode(F.lower("text"), "utf-8").substr(1, BYTES_PER_TEXT).alias("part"))
+        .select("lang", "place", F.substring("text", 1, CHARS_PER_TEXT).alias("part"))
         .collect()
     )
     parts: dict[str, list[bytes]] = {}
     for row in sorted(sample, key=lambda r: (r.lang, r.place, r.part)):
-        parts.setdefault(row.lang, []).append(bytes(row.part))
-    return {lang: b"\n".join(found)[:DICTIONARY_BYTES] for lang, found in parts.items()}
+        parts.setdefault(row.lang, []).append(letters(row.part))
+    return {lang: b" ".join(found)[:DICTIONARY_BYTES] for lang, found in parts.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str] = ["doc_id"]) -> DataFrame:
@@ -86,7 +94,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], keep: li
         def predict(text, lettered):
             if not lettered or not packers:
                 return UNDETERMINED, 0.0, False
-            data = text.lower().encode()
+            data = letters(text)
             blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
             sizes = sorted((sum(len(p.compress(b)) for b in blocks), lang) for lang, p in packers.items())
             best, lang = sizes[0]
