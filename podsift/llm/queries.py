@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podsift.llm import byte_pairs, language, near_duplicates, packing, quality, token_counts
+from podsift.llm import (
+    byte_pairs,
+    fingerprints,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    token_counts,
+)
 from podsift.llm.common import read_documents
 
 
@@ -50,3 +59,45 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     packed = packing.pack_documents(read_documents(spark, tables_dir), packing.default_tokenizer())
     return packed.drop("ids")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when repeated passages of 400 bytes are removed."""
+    cut = repeats.without_repeats(read_documents(spark, tables_dir), ["doc_id"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).cast("bigint").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def minhash_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it.
+
+    The edit replaces the last quarter of a text by the start of the next
+    document, which shows how likeness falls as shared text shrinks.
+    """
+    pairs = fingerprints.with_next_text(read_documents(spark, tables_dir))
+    n_chars = F.length("text")
+    edited = F.concat(
+        F.expr("substring(text, 1, length(text) - length(text) div 4)"),
+        F.expr("substring(next_text, 1, length(text) div 4)"),
+    )
+    prints = pairs.select("doc_id", "text", "next_id", n_chars.cast("bigint").alias("n_chars"), edited.alias("edited"))
+    prints = fingerprints.with_fingerprint(prints, "text", "own")
+    prints = fingerprints.with_fingerprint(prints, "edited", "changed").select(
+        "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "changed"
+    )
+    prints = prints.checkpoint()
+    following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next_own"))
+    return prints.join(following, "next_id").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.packed(F.col("own")).alias("fingerprint"),
+        fingerprints.packed(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+    )
