@@ -11,9 +11,11 @@ from podsift.llm import (
     language,
     near_duplicates,
     packing,
+    personal_data,
     quality,
     repeats,
     token_counts,
+    toxicity,
 )
 from podsift.llm.common import read_documents
 
@@ -101,3 +103,21 @@ def minhash_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"),
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places of the certain kinds, and all spans."""
+    found = personal_data.find_personal_data(read_documents(spark, tables_dir))
+    counts = [
+        F.size(F.filter("certain", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{kind}")
+        for n, kind in enumerate(personal_data.KINDS)
+    ]
+    certain, everything = (personal_data.written(F.col(c)) for c in ("certain", "spans"))
+    return found.select("doc_id", *counts, F.sha2(certain, 256).alias("base_sha256"), everything.alias("spans"))
+
+
+def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document, learnt from the labelled ones."""
+    docs = read_documents(spark, tables_dir)
+    labels = spark.read.schema("doc_id bigint, quality bigint, toxic bigint").parquet(f"{tables_dir}/labels.parquet")
+    return toxicity.severity(docs, toxicity.learn(docs, labels))
