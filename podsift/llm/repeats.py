@@ -96,9 +96,7 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int, in
         )
 
 
-def repeated_columns(
-    symbols: np.ndarray, groups: np.ndarray, length: int
-) -> np.ndarray:
+def repeated_columns(symbols: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
     """Where a string of ``length`` symbols repeats in another row of its group.
 
     ``symbols`` has one row per column and one column per aligned stretch, with
@@ -131,10 +129,10 @@ def _runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
 STRETCH = "first:bigint,last:bigint,anchor:bigint,anchor_hash:bigint,whole_hash:bigint"
 
 
-def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(row_key, first, last): runs of starts of strings that occur elsewhere.
+def repeated_starts(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, first, last): runs of starts of strings that occur elsewhere.
 
-    ``docs`` has a unique ``row_key`` for every row, and ``text``.
+    ``docs`` has ``doc_id`` and ``text``; see ``_sorted_edges`` for ``keep``.
     """
     shared_dir(docs.sparkSession)
 
@@ -145,27 +143,32 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         ]
 
     found = (
-        per_document(docs, ["row_key"], f"found array<struct<{STRETCH}>>", find)
-        .select("row_key", F.inline("found"))
-        .checkpoint()
+        per_document(docs, ["doc_id"], f"found array<struct<{STRETCH}>>", find)
+        .select("doc_id", F.inline("found"))
     )
+    # Most anchors occur once.  Finding them all again costs less than storing them.
+    shared = found.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    found = found.join(shared.select("anchor_hash"), "anchor_hash").checkpoint()
     kinds = found.groupBy("anchor_hash", "whole_hash").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("row_key", "first", "last", "anchor")).alias("one"),
+        F.min(F.struct("doc_id", "first", "last", "anchor")).alias("one"),
     )
-    shared = found.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    kinds = kinds.join(shared, "anchor_hash").drop("places").checkpoint()
-    settled = found.join(kinds.where("copies > 1"), ["anchor_hash", "whole_hash"]).select("row_key", "first", "last")
+    kinds = kinds.checkpoint()
+    settled = found.join(kinds.where("copies > 1"), ["anchor_hash", "whole_hash"]).select("doc_id", "first", "last")
     several = kinds.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     edges = kinds.join(several, "anchor_hash").select("anchor_hash", "one.*")
-    return settled.unionByName(_sorted_edges(docs, edges, length))
+    return settled.unionByName(_sorted_edges(docs, edges, length, keep))
+
 
+def _sorted_edges(docs: DataFrame, edges: DataFrame, length: int, keep: tuple[str, ...]) -> DataFrame:
+    """Repeated starts within different stretches that share an anchor.
 
-def _sorted_edges(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """Repeated starts within different stretches that share an anchor."""
+    ``keep`` names columns that are read though not needed, so that Spark can
+    use the same shuffled texts here and where passages are cut.
+    """
     ship_package(docs.sparkSession)
     reach = length - length // 2
-    of_document = edges.groupBy("row_key").agg(
+    of_document = edges.groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last", "anchor", "anchor_hash")).alias("edges")
     )
 
@@ -183,9 +186,9 @@ def _sorted_edges(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     piece = "anchor_hash:bigint,first:bigint,before:bigint,symbols:binary"
     aligned = (
         per_document(
-            docs.join(of_document, "row_key"), ["row_key"], f"pieces array<struct<{piece}>>", cut, ("text", "edges")
+            docs.join(of_document, "doc_id"), ["doc_id", *keep], f"pieces array<struct<{piece}>>", cut, ("text", "edges")
         )
-        .select("row_key", F.inline("pieces"))
+        .select("doc_id", F.inline("pieces"))
         .repartition("anchor_hash")
         .sortWithinPartitions("anchor_hash")
     )
@@ -200,7 +203,7 @@ def _sorted_edges(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
                 data = np.frombuffer(piece.as_buffer(), dtype=np.uint8)
                 symbols[row, skipped : skipped + len(data)] = data
             found = repeated_columns(np.ascontiguousarray(symbols.T), groups, length).T
-            keys, first = rows.column("row_key").to_pylist(), rows.column("first").to_numpy()
+            keys, first = rows.column("doc_id").to_pylist(), rows.column("first").to_numpy()
             runs = [
                 (keys[row], a, b)
                 for row in np.flatnonzero(found.any(axis=1))
@@ -208,9 +211,9 @@ def _sorted_edges(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
             ]
             if runs:
                 columns = [pa.array(list(c), pa.int64()) for c in zip(*runs)]
-                yield pa.RecordBatch.from_arrays(columns, ["row_key", "first", "last"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "last"])
 
-    return aligned.mapInArrow(sort_columns, "row_key bigint, first bigint, last bigint")
+    return aligned.mapInArrow(sort_columns, "doc_id bigint, first bigint, last bigint")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -233,10 +236,17 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def without_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH) -> DataFrame:
-    """``keep``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept_bytes``."""
-    numbered = docs.withColumn("row_key", F.col("doc_id"))
-    runs = repeated_starts(numbered.select("row_key", "text"), length)
-    of_document = runs.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    """``keep``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept_bytes``.
+
+    Documents without a ``doc_id`` are neither searched nor cut.
+    """
+    keep = list(dict.fromkeys(["doc_id", *keep]))
+    docs = docs.select(*keep, "text")
+    named = docs.where(F.col("doc_id").isNotNull())
+    runs = repeated_starts(named, length, tuple(keep))
+    of_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    with_runs = named.join(of_document, "doc_id", "left").select(*keep, "text", "runs")
+    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("runs", F.lit(None).cast(with_runs.schema["runs"].dataType))
 
     def remove():
         def cut(text, runs):
@@ -254,7 +264,7 @@ def without_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH) -> D
         return lambda texts, runs: [cut(*pair) for pair in zip(texts, runs)]
 
     return per_document(
-        numbered.join(of_document, "row_key", "left"),
+        with_runs.unionByName(unnamed),
         keep,
         "n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept_bytes binary",
         remove,
