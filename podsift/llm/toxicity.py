@@ -32,7 +32,7 @@ GRADE_WORDS = (2, 4)
 LEAST_TEXTS = 5
 TELLING_SHARE = 0.8
 ROUNDS = 200
-PENALTY = 1e-4
+PENALTY = 1e-3
 
 
 class OrdinalModel(NamedTuple):
@@ -60,7 +60,11 @@ def grades_of(found: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 
 def fit(found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
-    """Weights and thresholds by proximal gradient steps over all examples."""
+    """Weights and thresholds by proximal gradient steps over all examples.
+
+    The penalty picks the words; their weights are then fitted without it, so
+    that a single telling word can weigh enough.
+    """
     sizes = np.array([len(f) for f in found])
     rows, words = np.repeat(np.arange(len(found)), sizes), np.concatenate(found)
     # A word in fewer texts than this can't be told from chance.
@@ -71,14 +75,18 @@ def fit(found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     share = above.mean(axis=0).clip(1e-6, 1 - 1e-6)
     thresholds = -np.log(share / (1 - share))
     weights, seen = np.zeros(len(names)), np.full(len(names), 1e-8)
-    for _ in range(ROUNDS):
+    picked = np.ones(len(names), dtype=bool)
+    for turn in range(2 * ROUNDS):
+        if turn == ROUNDS:
+            picked = weights != 0
         total = np.bincount(rows, weights[words], minlength=len(found))
         wrong = 1 / (1 + np.exp(thresholds - total[:, None])) - above
         slope = np.bincount(words, wrong.sum(axis=1)[rows], minlength=len(names)) / len(found)
         seen += slope**2
-        step = 0.3 / np.sqrt(seen)
+        step = picked / np.sqrt(seen)
         weights -= step * slope
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * PENALTY, 0)
+        if turn < ROUNDS:
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - step * PENALTY, 0)
         thresholds = np.maximum.accumulate(thresholds + 2 * wrong.mean(axis=0))
     kept = np.flatnonzero(weights)
     return OrdinalModel(dict(zip(names[kept].tolist(), weights[kept].tolist())), thresholds.tolist())
