@@ -15,7 +15,7 @@ SEGMENT_FAILURE = "<inaudible>"
 
 
 def _ordered_text(marker: str) -> Column:
-    piece = F.when(F.col("ok"), F.regexp_replace(F.trim(F.coalesce("text", F.lit(""))), r"\s+", " ")).otherwise(
+    piece = F.when(F.col("ok"), F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))).otherwise(
         F.lit(marker)
     )
     pieces = F.array_sort(F.collect_list(F.struct(F.col("chunk_no"), piece.alias("t"))))

@@ -29,21 +29,3 @@ def cluster(df: DataFrame, *keys: str) -> DataFrame:
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
     return df.repartition(n, *keys)
-
-
-# A key table up to this many rows is broadcast instead of shuffling the
-# table it filters (audio bytes, for instance).
-BROADCAST_KEY_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The row count is checked first (one small job); beyond the bound the
-    planner is left to choose a shuffle join.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 Recognizer = Callable[[bytes], str]
 RecognizerFactory = Callable[[], Recognizer]
 
+# Tasks per core at most; more of them only cost scheduling.
+WAVES = 16
+
 
 def sphinx_recognizer() -> Recognizer:
     """CMU Sphinx through the SpeechRecognition package, if installed."""
@@ -65,9 +68,10 @@ def recognize_chunks(pieces: DataFrame, factory: RecognizerFactory, key: str = "
 
 
 def spread_work(df: DataFrame, partitions: int) -> DataFrame:
-    """Spread costly rows over ``partitions`` tasks, at least one.
+    """Spread costly rows over ``partitions`` tasks, as far as the cluster can use them.
 
     Recognition costs CPU per row, not bytes, so rows are dealt round-robin
     rather than left in the few partitions their bytes would fill.
     """
-    return df.repartition(max(1, int(partitions)))
+    useful = WAVES * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(int(partitions), useful)))

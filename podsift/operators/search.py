@@ -25,9 +25,6 @@ K1 = 1.2
 B = 0.75
 # Scores are rounded before ranking so that ties are broken by id.
 SCORE_DECIMALS = 6
-# A query-term table up to this many rows is broadcast to the documents;
-# beyond it both sides are shuffled on the term.
-BROADCAST_QUERY_TERMS = 2_000_000
 
 
 def corpus(episodes: DataFrame, cluster_by_id: bool = False) -> DataFrame:
@@ -91,31 +88,19 @@ def single_query(spark: SparkSession, q: str | None) -> DataFrame:
     return spark.createDataFrame([(q,)], "q string").select(normalized_query("q").alias("query"))
 
 
-def _fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def doc_term_matches(episodes: DataFrame, qterms: DataFrame, cluster_by_id: bool = True) -> DataFrame:
     """(query, id, term, tf, dl, qtf, df) for every query term found in a document.
 
     Documents are clustered by id once; term counts are then computed and
-    joined with the query terms inside each partition.  The query-term table
-    (and the per-term document frequencies, which have no more rows) is
-    broadcast after its size is checked; a larger one is joined by a shuffle
-    on the term instead.
+    joined with the query terms, which Spark broadcasts if their bytes are few.
     """
     docs = corpus(episodes, cluster_by_id)
     vocab = qterms.select("term").distinct()
-    small = _fits_broadcast(qterms, BROADCAST_QUERY_TERMS)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     exploded = docs.select("id", F.size("toks").alias("dl"), F.explode("toks").alias("term"))
-    exploded = exploded.join(side(vocab), "term", "left_semi")
+    exploded = exploded.join(vocab, "term", "left_semi")
     tf = exploded.groupBy("id", "term", "dl").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return tf.join(side(qterms), "term").join(side(df), "term")
+    return tf.join(qterms, "term").join(df, "term")
 
 
 def bm25_from_matches(matches: DataFrame, episodes: DataFrame) -> DataFrame:

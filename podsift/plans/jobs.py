@@ -38,12 +38,14 @@ class Workspace:
         self.transcripts = f"{self.root}/transcripts"
         self.rejected = f"{self.root}/rejected_feeds"
         self.echo = f"{self.root}/feed_events"
+        self.polls_ingested = f"{self.root}/polls_ingested"
         self.file_transcripts = f"{self.root}/file_transcripts"
         self.store = f"{self.root}/store"
         for path, schema in [
             (self.episodes_added, SCHEMAS["episodes"]),
             (self.downloads, DOWNLOAD_LOG),
             (self.transcripts, TRANSCRIPT_LOG),
+            (self.polls_ingested, "poll_id bigint"),
             (self.file_transcripts, FILE_TRANSCRIPTS),
         ]:
             spark.createDataFrame([], schema).write.mode("append").parquet(path)
@@ -66,7 +68,8 @@ def ingest_feeds_into(polls: DataFrame, index: DataFrame, ws: Workspace) -> Data
     """Append unseen episodes from landed polls; quarantine and echo as it goes.
 
     Returns the rows appended by this run.  A rerun on the same polls appends
-    nothing, because the additions are part of the index it checks against.
+    nothing: the additions are part of the index it checks against, and polls
+    that were quarantined and echoed are known by their ids.
     """
     polls = polls.select("poll_id", "feed", "fetched_at", "status", "body")
     known = index.select("id").unionByName(ws.read(ws.episodes_added, SCHEMAS["episodes"]).select("id"))
@@ -75,8 +78,10 @@ def ingest_feeds_into(polls: DataFrame, index: DataFrame, ws: Workspace) -> Data
     new.write.mode("overwrite").parquet(marker)
     added = ws.spark.read.schema(SCHEMAS["episodes"]).parquet(marker)
     sinks.append_table(added, ws.episodes_added)
-    sinks.append_table(feeds.rejected_feeds(polls), ws.rejected)
-    sinks.echo_events(feeds.feed_item_events(polls), ws.echo)
+    unseen = polls.join(ws.read(ws.polls_ingested, "poll_id bigint"), "poll_id", "left_anti")
+    sinks.append_table(feeds.rejected_feeds(unseen), ws.rejected)
+    sinks.echo_events(feeds.feed_item_events(unseen), ws.echo)
+    sinks.append_table(unseen.select("poll_id"), ws.polls_ingested)
     return added
 
 
@@ -247,7 +252,8 @@ def catch_up_run(
     index = read_table(spark, tables_dir, "episodes").unionByName(ws.read(ws.episodes_added, SCHEMAS["episodes"]))
     objects = read_table(spark, tables_dir, "stored_objects").unionByName(store_listing_of(spark, ws))
     run_id = _next_run_id(downloads_log)
-    flags = mark_present_downloads(index, objects, ws, run_id)
+    known = catalog.current_episodes(index, downloads_log, transcripts_log)
+    flags = mark_present_downloads(known, objects, ws, run_id)
     flags = spark.read.schema(DOWNLOAD_LOG).parquet(ws.downloads).where(F.col("run_id") == run_id)
     current = catalog.current_episodes(index, downloads_log.unionByName(flags), transcripts_log)
     downloaded = download_missing(spark, current, objects, ws, downloads_log.unionByName(flags), fetcher)

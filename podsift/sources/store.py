@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from podsift.functions.state import is_pending_transcription
 from podsift.operators.catalog import STORE_ROOT
-from podsift.operators.partitioning import broadcast_if_small
 
 
 def list_store(spark: SparkSession, root: str = STORE_ROOT) -> DataFrame:
@@ -79,7 +78,7 @@ def load_audio_by_key(episodes: DataFrame, files: DataFrame, root: str = STORE_R
     )
     # The stored bytes stay where they are: the pending keys are broadcast
     # (after a size check) and matched against the store as it is read.
-    keys = broadcast_if_small(pending)
+    keys = pending
     hits = files.select("path", "content").join(keys, "path", "inner")
     found = pending.join(hits.select("path", "content"), "path", "left")
     return found.select(
