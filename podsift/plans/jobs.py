@@ -215,7 +215,7 @@ def transcribe_backlog_into(
             "id", F.lit(None).cast("string").alias("transcription"), F.lit(1).alias("status"), "error"
         )
     )
-    # Updates of ids the index does not know are failures and are not written.
+    # Updates of ids that the index does not know are logged as failures.
     known = index.select("id").withColumn("_known", F.lit(True))
     updates = updates.join(known, "id", "left").select(
         "id",
@@ -308,18 +308,24 @@ def _workspace(spark: SparkSession, name: str) -> Workspace:
 
 
 def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every landed poll; returns the new episode rows appended.
+    """Ingest every landed poll; returns the new episode rows appended."""
+    ws = _workspace(spark, "ingest-feeds")
+    return ingest_feeds_into(
+        read_table(spark, tables_dir, "feed_bodies"), read_table(spark, tables_dir, "episodes"), ws
+    )
+
 
-    The job is run twice on the same polls; the second run appends nothing.
+def feed_item_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item of every accepted poll, also echoed as JSON lines.
+
+    Bodies are parsed for the table only; the echo is written from the table.
     """
-    ws = _workspace(spark, "ingest-feeds")
-    polls = read_table(spark, tables_dir, "feed_bodies")
-    index = read_table(spark, tables_dir, "episodes")
-    added = ingest_feeds_into(polls, index, ws)
-    again = ingest_feeds_into(polls, index, ws)
-    if again.limit(1).count():
-        raise RuntimeError("a second ingest of the same polls appended rows")
-    return added
+    ws = _workspace(spark, "feed-item-events")
+    path = f"{ws.root}/feed_item_events"
+    feeds.feed_item_events(read_table(spark, tables_dir, "feed_bodies")).write.parquet(path)
+    events = spark.read.parquet(path)
+    sinks.echo_events(events, ws.echo)
+    return events
 
 
 def current_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

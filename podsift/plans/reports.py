@@ -104,11 +104,6 @@ def rejected_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.rejected_feeds(_t(spark, tables_dir, "feed_bodies"))
 
 
-def feed_item_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every item of every accepted poll."""
-    return feeds.feed_item_events(_t(spark, tables_dir, "feed_bodies"))
-
-
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: how its polls went."""
     return feeds.feed_health(_t(spark, tables_dir, "feed_bodies"))

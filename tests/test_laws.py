@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from podsift.plans import jobs, reports
+from podsift.tables import read_table
 
 
 def test_poll_yield_adds_up_to_ingest(spark, sf001):
@@ -30,3 +31,18 @@ def test_pending_downloads_ignore_the_flag(spark, sf001):
     pending = {r.id for r in reports.pending_downloads(spark, sf001).collect()}
     stored = {r.id for r in reports.list_objects(spark, sf001).collect()}
     assert not pending & stored
+
+
+def test_a_second_ingest_changes_nothing(spark, sf0001, tmp_path):
+    ws = jobs.Workspace(spark, str(tmp_path))
+    polls, index = (read_table(spark, sf0001, name) for name in ("feed_bodies", "episodes"))
+
+    def written():
+        tables = [spark.read.parquet(ws.episodes_added), spark.read.parquet(ws.rejected), spark.read.text(ws.echo)]
+        return [table.count() for table in tables]
+
+    added = jobs.ingest_feeds_into(polls, index, ws).count()
+    before = written()
+    assert before[0] == added > 0 and before[2] == reports.feeds.feed_item_events(polls).count()
+    assert jobs.ingest_feeds_into(polls, index, ws).count() == 0
+    assert written() == before

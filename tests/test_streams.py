@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from podsift.operators import search
-from podsift.streaming import state
+from podsift.streaming import ingest, poll, state
 from podsift.tables import SCHEMAS
+from tests.test_feeds import RSS
 
 
 def land(spark, folder, name, rows, part):
@@ -49,3 +51,33 @@ def test_postings_replace_revised_text(spark, tmp_path):
         spark.createDataFrame([("a", "warm"), ("b", "x y")], "id string, transcription string")
     )
     assert sorted((r.term, r.id, r.tf, r.dl) for r in batch.collect()) == rows
+
+
+def test_ingest_takes_new_polls_after_a_restart(spark, tmp_path):
+    tables, seen = str(tmp_path / "tables"), dt.datetime(2020, 10, 7)
+    paths = [str(tmp_path / name) for name in ("added", "rejected", "echo", "checkpoint")]
+    land(spark, tables, "episodes", [], 0)
+    land(spark, tables, "feed_bodies", [(0, "https://a.example", seen, 200, RSS, None)], 0)
+    assert ingest.ingest_stream(spark, tables, *paths).count() == 2
+    longer = RSS.replace("</channel>", "<item><title>Three</title></item></channel>")
+    later = [(1, "https://a.example", seen, 200, longer, None), (2, "https://a.example", seen, 500, "", None)]
+    land(spark, tables, "feed_bodies", later, 1)
+    added = ingest.ingest_stream(spark, tables, *paths).collect()
+    assert sorted(r.title for r in added) == ["A & B", "Three", "Two"]
+    assert [r.poll_id for r in spark.read.parquet(paths[1]).collect()] == [2]
+    assert spark.read.text(paths[2]).count() == 5
+
+
+def test_poller_counts_its_ticks_and_stops_when_asked(spark, tmp_path):
+    def answers():
+        return lambda url: (200, f"body of {url}", None)
+
+    listed = spark.createDataFrame([("https://a.example",), ("https://b.example",)], "feed string")
+    paths = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    landed = poll.poll_feeds(spark, listed, *paths, ticks=2, interval_s=1, fetcher=answers, partitions=2).collect()
+    assert len({r.poll_id for r in landed}) == 4
+    assert {(r.feed, r.body) for r in landed} == {(f, f"body of {f}") for f in ("https://a.example", "https://b.example")}
+    query = poll.start_polling(spark, listed, *paths, fetcher=answers, partitions=2)
+    assert query.isActive
+    query.stop()
+    assert not query.isActive
