@@ -27,8 +27,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character that a cut leaves incomplete goes too.
     """
-    cut = repeats.without_repeats(docs, ["doc_id", "lang", "source"])
-    text = F.try_validate_utf8(F.col("kept_bytes").cast("string"))
+    cut = repeats.without_repeats(docs, ["doc_id", "lang", "source"], whole_characters=True)
+    text = F.col("kept_bytes").cast("string")
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 

@@ -235,9 +235,13 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def without_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, keep: list[str], length: int = LENGTH, whole_characters: bool = False
+) -> DataFrame:
     """``keep``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept_bytes``.
 
+    With ``whole_characters``, ``kept_bytes`` also lacks what a cut inside a
+    character leaves of it, so that it is valid text.
     Documents without a ``doc_id`` are neither searched nor cut.
     """
     keep = list(dict.fromkeys(["doc_id", *keep]))
@@ -258,7 +262,10 @@ def without_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH) -> D
                 else:
                     spans.append([first, last])
             edges = [0, *(edge for span in spans for edge in span), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            pieces = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+            if whole_characters:
+                pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
+            kept = b"".join(pieces)
             return len(data), [{"start": a, "end": b} for a, b in spans], kept
 
         return lambda texts, runs: [cut(*pair) for pair in zip(texts, runs)]

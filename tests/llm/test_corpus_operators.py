@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from podsift.llm import (
     byte_pairs,
     fingerprints,
@@ -24,6 +25,7 @@ from podsift.llm import (
     token_counts,
     toxicity,
 )
+from podsift.llm.common import DOCUMENTS
 
 PIECES = [
     "the", "THE", "in", "ing", " ", "  ", "\n", "\t", "'s", "'r", "e", "'", "!", "!!", "==", "1", "23", "é", "é",
@@ -49,6 +51,11 @@ def documents(spark, texts):
     return spark.createDataFrame([(i, t, None, None, "x") for i, t in enumerate(texts)], SCHEMA)
 
 
+def corpus(spark, rows):
+    """Pairs of an id and a text as the pipeline reads them."""
+    return spark.createDataFrame([(i, t, None, None, len(t or "")) for i, t in rows], DOCUMENTS)
+
+
 def test_tree_codec_matches_the_library_and_round_trips():
     codec = byte_pairs.TreeCodec(byte_pairs.default_ranks(), leaf_chars=5)
     for text in [*odd_texts(1500), "=" * 5000, "漢字" * 2000]:
@@ -111,6 +118,13 @@ def test_repeated_passages_against_every_window(spark):
     assert len(found) == len(texts)
 
 
+def test_a_cut_inside_a_character_drops_only_that_character(spark):
+    shared = words(20, 100)  # é and è begin with the same byte, à and á too
+    texts = ["one à" + shared + "é first", "two á" + shared + "è second"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, enumerate(texts)), "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: "one à first", 1: "two á second"}
+
+
 def test_near_duplicate_groups_against_all_pairs(spark):
     base = words(10, 300)
     texts = [None, "", " \n", base, base.upper(), base + " end", words(11, 300), words(11, 300), "one two", "one two"]
