@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,15 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def row_key() -> Column:
+    """What a document's row holds, short enough to join by.
+
+    A struct is never NULL, so rows without a ``doc_id`` find each other too;
+    they sort last.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "lang", "source", F.md5("text").alias("text"))
+
+
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a public tokenizer's file; the folder defaults to $TOKENIZER_DIR.
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podsift.llm.common import WORD, per_document
+from podsift.llm.common import WORD, per_document, row_key
 from podsift.operators.graph import linked_groups
 from podsift.session import shared_dir, ship_package
 
@@ -58,13 +58,13 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int(bits.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, simhash) of every whole text."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, key: str = "doc_id") -> DataFrame:
+    """(``key``, simhash) of every whole text."""
 
     def worker():
         return lambda texts: [(simhash(t, shingle_words),) for t in texts]
 
-    return per_document(docs, ["doc_id"], "simhash bigint", worker)
+    return per_document(docs, [key], "simhash bigint", worker)
 
 
 def _forest(values: np.ndarray, max_distance: int) -> Iterator[tuple[np.uint64, np.uint64]]:
@@ -138,6 +138,15 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _members(prints: DataFrame, key: str, max_distance: int) -> DataFrame:
+    """(simhash, first, label): the smallest ``key`` and the group of each distinct ``simhash``."""
+    first = prints.groupBy("simhash").agg(F.min(key).alias("first"))
+    groups = linked_groups(close_pairs(first.select("simhash"), max_distance))
+    return first.join(groups, first["simhash"] == groups["node"], "left").select(
+        "simhash", "first", F.coalesce("label", "simhash").alias("label")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """(doc_id, simhash, component_id): the smallest doc_id each document is linked to.
 
@@ -146,18 +155,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
-    first = prints.groupBy("simhash").agg(F.min("doc_id").alias("first"))
-    groups = linked_groups(close_pairs(first.select("simhash"), max_distance))
-    members = first.join(groups, first["simhash"] == groups["node"], "left").select(
-        "simhash", "first", F.coalesce("label", "simhash").alias("label")
-    )
+    members = _members(prints, "doc_id", max_distance)
     smallest = members.groupBy("label").agg(F.min("first").alias("component_id"))
     components = members.join(smallest, "label").select("simhash", "component_id")
     return prints.join(components, "simhash").select("doc_id", "simhash", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents without those linked to one with a smaller id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    dropped = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of linked documents: that with the smallest id.
+
+    A row without an id stays only if its whole group has none.  Of equal rows
+    one stays.
+    """
+    shared_dir(docs.sparkSession)
+    keyed = docs.withColumn("_row", row_key())
+    prints = fingerprints(keyed, shingle_words, "_row").checkpoint()
+    chosen = _members(prints, "_row", max_distance).groupBy("label").agg(F.min("first").alias("_row"))
+    return keyed.join(chosen.select("_row"), "_row").dropDuplicates(["_row"]).select(*docs.columns)

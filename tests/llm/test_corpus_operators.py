@@ -141,6 +141,13 @@ def test_near_duplicate_groups_against_all_pairs(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(labels.values()))
 
 
+def test_a_repeated_row_survives_once(spark):
+    rows = corpus(spark, [(1, words(21, 200)), (1, words(21, 200)), (2, words(22, 200)), (1, words(23, 200))])
+    rows = corpus_pipeline.drop_near_duplicates(spark, rows, "")
+    rows = corpus_pipeline.cut_repeated_passages(spark, rows, "")
+    assert sorted((r.doc_id, r.text) for r in rows.collect()) == sorted([(1, words(21, 200)), (2, words(22, 200)), (1, words(23, 200))])
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     base = words(12, 400).split()
     texts = [" ".join(base), " ".join(base[:300] + words(13, 100).split()), " ".join(base), None, "", "one"]
