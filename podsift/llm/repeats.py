@@ -19,6 +19,12 @@ nowhere.  Equal stretches are counted and settled without looking further.
 Only different stretches with equal anchors, the edges of repeated passages,
 are sorted, aligned at their anchors: a few hundred rounds for any corpus.
 
+The edges of a passage that many documents quote are too many to sort at once.
+The range of starts in such a group is halved.  All strings that start in one
+half share bytes, more than those of the whole range, and only stretches equal
+in these stay together.  Equal halves are counted and settled as before.  In
+the end a half has one start, and its strings are equal or apart.
+
 Null and empty texts, and texts shorter than ``length``, lose nothing.  A
 ``doc_id`` stands for one text; rows that repeat it are copies of each other.
 """
@@ -27,7 +33,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +46,7 @@ from podsift.session import shared_dir, ship_package
 LENGTH = 400
 # Starts that are hashed at once; a longer text takes several turns.
 SEGMENT = 1 << 20
-# Stretches that are sorted at once, if their anchors allow it.
+# Stretches that are sorted at once; larger groups are split before.
 SORTED_ROWS = 16_384
 
 BASE = 0x9E3779B97F4A7C15
@@ -132,7 +138,7 @@ STRETCH = "first:bigint,last:bigint,anchor:bigint,anchor_hash:bigint,whole_hash:
 def repeated_starts(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, first, last): runs of starts of strings that occur elsewhere.
 
-    ``docs`` has ``doc_id`` and ``text``; see ``_sorted_edges`` for ``keep``.
+    ``docs`` has ``doc_id`` and ``text``; see ``_pieces`` for ``keep``.
     """
     shared_dir(docs.sparkSession)
 
@@ -156,18 +162,22 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...]
     kinds = kinds.checkpoint()
     settled = found.join(kinds.where("copies > 1"), ["anchor_hash", "whole_hash"]).select("doc_id", "first", "last")
     several = kinds.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    edges = kinds.join(several, "anchor_hash").select("anchor_hash", "one.*")
-    return settled.unionByName(_sorted_edges(docs, edges, length, keep))
+    edges = kinds.join(several, "anchor_hash").select("anchor_hash", "kinds", "one.*")
+    too_many = F.col("kinds") > SORTED_ROWS
+    small = _pieces(docs, edges.where(~too_many), length, keep)
+    if several.where(too_many).isEmpty():
+        return settled.unionByName(_sorted_edges(small, length))
+    halved, rest = split_groups(_pieces(docs, edges.where(too_many), length, keep), length, SORTED_ROWS)
+    return settled.unionByName(halved).unionByName(_sorted_edges(small.unionByName(rest), length))
 
 
-def _sorted_edges(docs: DataFrame, edges: DataFrame, length: int, keep: tuple[str, ...]) -> DataFrame:
-    """Repeated starts within different stretches that share an anchor.
+def _pieces(docs: DataFrame, edges: DataFrame, length: int, keep: tuple[str, ...]) -> DataFrame:
+    """(doc_id, anchor_hash, first, before, symbols): the bytes of stretches.
 
-    ``keep`` names columns that are read though not needed, so that Spark can
-    use the same shuffled texts here and where passages are cut.
+    ``before`` counts the bytes from the first start to the anchor.  ``keep``
+    names columns that are read though not needed, so that Spark can use the
+    same shuffled texts here and where passages are cut.
     """
-    ship_package(docs.sparkSession)
-    reach = length - length // 2
     of_document = edges.groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last", "anchor", "anchor_hash")).alias("edges")
     )
@@ -184,14 +194,74 @@ def _sorted_edges(docs: DataFrame, edges: DataFrame, length: int, keep: tuple[st
         return lambda texts, found: [(pieces(*pair),) for pair in zip(texts, found)]
 
     piece = "anchor_hash:bigint,first:bigint,before:bigint,symbols:binary"
-    aligned = (
-        per_document(
-            docs.join(of_document, "doc_id"), ["doc_id", *keep], f"pieces array<struct<{piece}>>", cut, ("text", "edges")
+    return per_document(
+        docs.join(of_document, "doc_id"), ["doc_id", *keep], f"pieces array<struct<{piece}>>", cut, ("text", "edges")
+    ).select("doc_id", F.inline("pieces"))
+
+
+def split_groups(pieces: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Repeated starts found by halving, and pieces in groups of at most ``most`` rows.
+
+    Both ``pieces`` and those returned are grouped by ``anchor_hash``.  A start's
+    column is its place relative to the anchor, the same in all equal strings.
+    """
+    reach = length - length // 2
+    names = pieces.columns
+    column = F.lit(reach) - F.col("before")
+    rows = pieces.withColumns({"low": F.lit(0), "high": F.lit(reach)})
+    settled, small = [], []
+    for _ in range(reach.bit_length()):
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        halves = F.array(
+            F.struct(F.col("low").alias("low"), middle.alias("high")),
+            F.struct((middle + 1).alias("low"), F.col("high").alias("high")),
         )
-        .select("doc_id", F.inline("pieces"))
-        .repartition("anchor_hash")
-        .sortWithinPartitions("anchor_hash")
-    )
+        last = column + F.length("symbols") - length
+        skipped, size = F.col("from") - F.col("column"), F.col("to") - F.col("from") + length
+        halved = (
+            rows.withColumns({"column": column, "last": last, "half": F.explode(halves)})
+            .withColumns({"from": F.greatest("column", "half.low"), "to": F.least("last", "half.high")})
+            .where(F.col("from") <= F.col("to"))
+            .select(
+                "doc_id",
+                "anchor_hash",
+                (F.col("first") + skipped).alias("first"),
+                (F.lit(reach) - F.col("from")).alias("before"),
+                F.col("symbols").substr((skipped + 1).cast("int"), size.cast("int")).alias("symbols"),
+                "half.low",
+                "half.high",
+            )
+        )
+        shared = F.col("symbols").substr(
+            (F.col("high") - column + 1).cast("int"), F.col("low") - F.col("high") + length
+        )
+        hashes = {"anchor_hash": F.xxhash64("anchor_hash", "low", shared), "whole_hash": F.xxhash64("before", "symbols")}
+        keyed = halved.withColumns(hashes).checkpoint()
+        kinds = (
+            keyed.groupBy("anchor_hash", "whole_hash")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first")).alias("one"))
+            .checkpoint()
+        )
+        settled.append(
+            keyed.join(kinds.where("copies > 1"), ["anchor_hash", "whole_hash"]).select(
+                "doc_id", "first", (F.col("first") + F.length("symbols") - length).alias("last")
+            )
+        )
+        several = kinds.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        ones = kinds.join(several, "anchor_hash").select("anchor_hash", "whole_hash", "kinds", "one.*")
+        different = keyed.join(ones, ["anchor_hash", "whole_hash", "doc_id", "first"])
+        small.append(different.where(F.col("kinds") <= most).select(*names))
+        rows = different.where(F.col("kinds") > most).select(*names, "low", "high")
+        if several.where(F.col("kinds") > most).isEmpty():
+            break
+    return reduce(DataFrame.unionByName, settled), reduce(DataFrame.unionByName, small)
+
+
+def _sorted_edges(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated starts within different stretches that share an anchor."""
+    ship_package(pieces.sparkSession)
+    reach = length - length // 2
+    aligned = pieces.repartition("anchor_hash").sortWithinPartitions("anchor_hash")
 
     def sort_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):

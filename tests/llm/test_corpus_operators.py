@@ -100,6 +100,18 @@ def test_packing_places_every_token_once(spark):
     assert [pieces[i] for i in range(len(texts))] == expected
 
 
+def kept_by_every_window(texts, length):
+    data = [(t or "").encode() for t in texts]
+    counts = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
+    kept = {}
+    for n, text in enumerate(data):
+        covered = {
+            j for i in range(len(text) - length + 1) if counts[text[i : i + length]] > 1 for j in range(i, i + length)
+        }
+        kept[n] = bytes(b for i, b in enumerate(text) if i not in covered)
+    return kept
+
+
 def test_repeated_passages_against_every_window(spark):
     shared, length = words(3, 30), 60
     texts = [
@@ -107,17 +119,26 @@ def test_repeated_passages_against_every_window(spark):
         "ab" * 100, words(7, 40), words(7, 40), words(8, 9) + shared[:70] + words(9, 9),
     ]
     found = repeats.without_repeats(documents(spark, texts), ["doc_id"], length).collect()
-    data = [(t or "").encode() for t in texts]
-    counts = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
-    for row in found:
-        text = data[row.doc_id]
-        covered = {
-            j for i in range(len(text) - length + 1) if counts[text[i : i + length]] > 1 for j in range(i, i + length)
-        }
-        assert row.kept_bytes == bytes(b for i, b in enumerate(text) if i not in covered), row.doc_id
+    assert {r.doc_id: r.kept_bytes for r in found} == kept_by_every_window(texts, length)
     assert len(found) == len(texts)
 
 
+def test_a_passage_that_many_quote_is_never_sorted_at_once(spark, monkeypatch):
+    shared, length, most = words(24, 30), 60, 4
+    texts = [words(100 + i, 12) + shared[i % 3 :] + words(200 + i % 25, 12) for i in range(40)]
+    sizes = []
+
+    def sorted_edges(pieces, length, sort=repeats._sorted_edges):
+        sizes.extend(r["count"] for r in pieces.groupBy("anchor_hash").count().collect())
+        return sort(pieces, length)
+
+    monkeypatch.setattr(repeats, "SORTED_ROWS", most)
+    monkeypatch.setattr(repeats, "_sorted_edges", sorted_edges)
+    found = repeats.without_repeats(documents(spark, texts), ["doc_id"], length).collect()
+    assert {r.doc_id: r.kept_bytes for r in found} == kept_by_every_window(texts, length)
+    assert sizes and max(sizes) <= most
+
+
 def test_a_cut_inside_a_character_drops_only_that_character(spark):
     shared = words(20, 100)  # é and è begin with the same byte, à and á too
     texts = ["one à" + shared + "é first", "two á" + shared + "è second"]
