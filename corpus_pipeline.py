@@ -9,6 +9,9 @@ from podsift.llm import near_duplicates, packing, personal_data, quality, repeat
 from podsift.llm.common import DOCUMENT_COLUMNS, read_documents
 from podsift.session import scratch_dir
 
+# Of stretches of 51 words of prose, 99 in 100 are at least this long.
+PASSAGE_BYTES = 250
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -27,7 +30,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character that a cut leaves incomplete goes too.
     """
-    cut = repeats.without_repeats(docs, ["doc_id", "lang", "source"], whole_characters=True)
+    cut = repeats.without_repeats(docs, ["doc_id", "lang", "source"], PASSAGE_BYTES, whole_characters=True)
     text = F.col("kept_bytes").cast("string")
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 

@@ -146,6 +146,13 @@ def test_a_cut_inside_a_character_drops_only_that_character(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {0: "one à first", 1: "two á second"}
 
 
+def test_a_repeated_passage_of_51_words_is_cut(spark):
+    shared = words(25, 51)
+    texts = [f"first{n}, {shared}, {n}last" for n in "ab"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, enumerate(texts)), "")
+    assert len(shared) < 400 and {r.text for r in cut.collect()} == {"firstaalast", "firstbblast"}
+
+
 def test_near_duplicate_groups_against_all_pairs(spark):
     base = words(10, 300)
     texts = [None, "", " \n", base, base.upper(), base + " end", words(11, 300), words(11, 300), "one two", "one two"]
