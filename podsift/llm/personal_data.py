@@ -3,11 +3,14 @@
 Four kinds of spans are certain: e-mail and IP addresses, payment card numbers
 that pass their checksum, and international phone numbers.  A generator with
 high recall also proposes every run of characters that holds a digit or an
-``@``.  Boosted trees learn from a bounded sample of the corpus's own texts which
-proposals look like personal data: those that overlap a certain span or a
-credential in a well-known form are examples, the others are not.  Their
-features are the proposal's format and what stands before it.  The threshold is
-the lowest that keeps ``PRECISION`` on examples held out from training.
+``@``.  Boosted trees learn from the
+corpus's own texts which proposals look like personal data: credentials in a
+well-known form and proposals that overlap a certain span
+are examples, the others are not.  A bounded sample is drawn of each of these
+three, so that rare credentials count in a corpus full of ordinary numbers.
+Their features are the proposal's format and what stands before it.  The
+threshold is the lowest that keeps ``PRECISION`` on all proposals that the trees
+haven't learnt from.
 
 Certain spans always stay; the trees only add spans.  Null texts are empty.  If
 the sample holds no example, or nothing else, nothing is added.
@@ -15,6 +18,10 @@ the sample holds no example, or nothing else, nothing is added.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +43,8 @@ ADDED = "other"
 
 CREDENTIAL = r"^(?:AKIA[0-9A-Z]{16}|(?:password|secret|token|key)=.{8,}|\"[0-9a-f]{32,}\")$"
 
-SAMPLE_DOCUMENTS = 20_000
+# Of each kind of example.
+SAMPLE_PROPOSALS = 10_000
 PRECISION = 0.98
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -96,7 +104,7 @@ def certain_spans(text: Column) -> Column:
 
 
 def proposals(text: Column) -> Column:
-    """Runs without white space that hold a digit or an ``@``."""
+    """Runs without white space that hold a digit or an ``@``, in order."""
     return located(text, r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 
 
@@ -122,50 +130,77 @@ def _features() -> list[Column]:
 
 
 FEATURES = [
-    "length", "digits", "capitals", "hexadecimal", "dots", "separators", "plus", "at_sign", "assigned",
-    "after_name", "after_number",
+    "length", "digits", "capitals", "hexadecimal", "dots", "separators", "plus", "at_sign",
+    "assigned", "after_name", "after_number",
 ]
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """(doc_id, certain, spans): both as (start, kind, end) sorted by start and kind.
+def _replaced(text: Column, spans: Column, name: Callable[[Column], Column], begin: Column) -> Column:
+    """``text``, which starts at ``begin``, with ``name(span)`` for every span.
+
+    Where spans overlap, the first one's name stands for all of them.
+    """
+    start = F.struct(begin.alias("at"), F.lit("").alias("text"))
+
+    def replace(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["at"] - begin + 1, span["start"] - done["at"])
+        new = F.when(span["start"] >= done["at"], F.concat(gap, name(span))).otherwise("")
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], new).alias("text"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substring(text, done["at"] - begin + 1, F.length(text)))
+
+    return F.aggregate(spans, start, replace, finish)
+
+
+def find_personal_data(docs: DataFrame, keep: list[str] = ["doc_id"]) -> DataFrame:
+    """``keep``, ``certain`` and ``spans``: both (start, kind, end) sorted by start and kind.
 
     ``kind`` counts through ``KINDS``; spans that the trees add come after them.
     """
     shared_dir(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
+    text = F.col("_text")
     with_context = F.transform(
-        proposals(F.col("text")),
+        proposals(text),
         lambda p: F.struct(
             p["start"].alias("start"),
             p["end"].alias("end"),
             p["value"].alias("value"),
-            F.substring(F.col("text"), F.greatest(p["start"] - 11, F.lit(1)), F.least(p["start"], F.lit(12))).alias("before"),
+            F.substring(text, F.greatest(p["start"] - 11, F.lit(1)), F.least(p["start"], F.lit(12))).alias("before"),
         ),
     )
+    # Numbers of rows stay the same once they are stored.
     found = (
-        docs.select("doc_id", text.alias("text"))
-        .select("doc_id", certain_spans(F.col("text")).alias("certain"), with_context.alias("proposed"))
+        docs.withColumn("_text", F.coalesce("text", F.lit("")))
+        .select(
+            *keep,
+            F.monotonically_increasing_id().alias("_row"),
+            F.xxhash64("doc_id").alias("_order"),
+            certain_spans(text).alias("certain"),
+            with_context.alias("_proposed"),
+        )
         .checkpoint()
     )
+    overlaps = F.exists("certain", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     proposed = (
-        found.select("doc_id", "certain", F.inline("proposed"))
-        .withColumn(
-            "overlaps", F.exists("certain", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-        )
+        found.select("_row", "_order", "certain", F.inline("_proposed"))
+        .withColumn("beyond", ~overlaps)
         .select(
-            "doc_id", "start", "end", "overlaps",
-            (F.col("overlaps") | F.col("value").rlike(CREDENTIAL)).cast("double").alias("label"), *_features(),
+            "_row", "start", "end", "beyond",
+            F.xxhash64("_order", "start", "end", "value").alias("order"),
+            F.when(F.col("value").rlike(CREDENTIAL), 2).when(~F.col("beyond"), 1).otherwise(0).alias("example"),
+            *_features(),
         )
+        .checkpoint()
     )
     judged = _judge(proposed)
     if judged is None:
-        return found.select("doc_id", "certain", F.col("certain").alias("spans"))
-    added = judged.where(~F.col("overlaps")).groupBy("doc_id").agg(
+        return found.select(*keep, "certain", F.col("certain").alias("spans"))
+    added = judged.where("beyond").groupBy("_row").agg(
         F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).cast(SPANS).alias("added")
     )
     everything = F.sort_array(F.concat("certain", F.coalesce("added", F.array().cast(SPANS))))
-    return found.join(added, "doc_id", "left").select("doc_id", "certain", everything.alias("spans"))
+    return found.drop("_proposed").join(added, "_row", "left").select(*keep, "certain", everything.alias("spans"))
 
 
 def _judge(proposed: DataFrame) -> DataFrame | None:
@@ -175,29 +210,45 @@ def _judge(proposed: DataFrame) -> DataFrame | None:
     from pyspark.ml.functions import vector_to_array
 
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposed)
-    order = F.xxhash64("doc_id", "start")
-    sample = assembled.orderBy(order).limit(SAMPLE_DOCUMENTS).withColumn("held_out", order % 4 == 0).checkpoint()
-    training = sample.where(~F.col("held_out"))
-    if training.select("label").distinct().count() < 2:
+    assembled = assembled.withColumn("label", (F.col("example") > 0).cast("double"))
+    may_train = F.col("order") % 4 != 0
+    drawn = [
+        assembled.where(may_train & (F.col("example") == kind)).orderBy("order").limit(SAMPLE_PROPOSALS)
+        for kind in range(3)
+    ]
+    training = reduce(DataFrame.unionByName, drawn).checkpoint()
+    last = {row["example"]: row["last"] for row in training.groupBy("example").agg(F.max("order").alias("last")).collect()}
+    if 0 not in last or len(last) < 2:
         return None
     trees = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(training)
-
-    def scored(rows: DataFrame) -> DataFrame:
-        return trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
-
+    scored = trees.transform(assembled).withColumn(
+        "step", F.floor(vector_to_array("rawPrediction")[1] * 100)
+    )
+    trained = F.lit(False)
+    for kind, order in last.items():
+        trained |= may_train & (F.col("example") == kind) & (F.col("order") <= order)
     steps = (
-        scored(sample.where("held_out"))
-        .groupBy(F.floor(F.col("score") * 100).alias("step"))
-        .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("taken"))
+        scored.groupBy("step", "example")
+        .agg(F.count(F.lit(1)).alias("found"), F.count_if(~trained).alias("unseen"))
         .collect()
     )
-    right = taken = 0
+    # Rare kinds leave a smaller share unseen, so each kind counts as all of it.
+    found, unseen, right, taken = Counter(), Counter(), Counter(), Counter()
+    for row in steps:
+        found[row["example"]] += row["found"]
+        unseen[row["example"]] += row["unseen"]
+    for row in steps:
+        if row["unseen"]:
+            n = row["unseen"] * found[row["example"]] / unseen[row["example"]]
+            taken[row["step"]] += n
+            right[row["step"]] += n * (row["example"] > 0)
+    all_right = all_taken = 0
     threshold = None
-    for row in sorted(steps, key=lambda s: -s["step"]):
-        right, taken = right + row["right"], taken + row["taken"]
-        if right >= PRECISION * taken:
-            threshold = row["step"] / 100
-    return None if threshold is None else scored(assembled).where(F.col("score") >= threshold)
+    for step in sorted(taken, reverse=True):
+        all_right, all_taken = all_right + right[step], all_taken + taken[step]
+        if all_right >= PRECISION * all_taken:
+            threshold = step
+    return None if threshold is None else scored.where(F.col("step") >= threshold)
 
 
 def written(spans: Column) -> Column:
@@ -209,25 +260,9 @@ def written(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of personal data replaced by its kind in brackets.
-
-    Where spans overlap, the first one's name stands for all of them.
-    """
-    found = find_personal_data(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_spans"))
+    """``docs`` with every span of personal data replaced by its kind in brackets."""
     names = F.array(*(F.lit(f"[{kind}]") for kind in (*KINDS, ADDED)))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        name = F.when(span["start"] >= done["at"], F.concat(gap, F.get(names, span["kind"]))).otherwise("")
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], name).alias("text")
-        )
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-
-    redacted = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
-        F.aggregate("_spans", start, replace, finish)
-    )
-    return docs.join(found, "doc_id", "left").withColumn("text", redacted).select(*docs.columns)
+    redacted = _replaced(F.col("text"), F.col("spans"), lambda span: F.get(names, span["kind"]), F.lit(0))
+    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(redacted)
+    found = find_personal_data(docs).groupBy("doc_id").agg(F.first("spans").alias("spans"))
+    return docs.join(found, "doc_id", "left").withColumn("text", text).select(*docs.columns)

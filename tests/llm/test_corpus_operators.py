@@ -222,6 +222,17 @@ def test_redaction_replaces_spans(spark):
     assert [r.text for r in row.orderBy("doc_id").collect()] == ["write to [email] now", None]
 
 
+def test_rare_credentials_are_found_among_ordinary_numbers(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE_PROPOSALS", 100)
+    # Secrets and addresses are invented.
+    secrets = [f"secret={words(i, 2).replace(' ', '+')}{i}" for i in range(60)]
+    texts = [" ".join(f"in {1000 + (i * j) % 900} we" for j in range(40)) for i in range(300)]
+    texts += [f"set {secret} now" for secret in secrets]
+    rows = personal_data.redact(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows[:300]] == texts[:300]
+    assert {r.text for r in rows[300:]} == {"set [other] now"}
+
+
 def test_languages_of_held_out_texts(spark):
     def text(letters, seed):
         chosen = random.Random(seed)
