@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podsift.llm import near_duplicates, packing, personal_data, quality, repeats
-from podsift.llm.common import DOCUMENT_COLUMNS, read_documents
+from podsift.llm.common import DOCUMENT_COLUMNS, read_documents, row_key
 from podsift.session import scratch_dir
 
 # Of stretches of 51 words of prose, 99 in 100 are at least this long.
@@ -15,9 +15,10 @@ PASSAGE_BYTES = 250
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality.judge_documents(docs, quality.default_model())
-    rejected = judged.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.select(*DOCUMENT_COLUMNS).join(rejected, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    keyed = docs.select(*DOCUMENT_COLUMNS).withColumn("row", row_key())
+    judged = quality.judge_documents(keyed, quality.default_model(), ["row"])
+    rejected = judged.where(~F.col("kept")).select("row").distinct()
+    return keyed.join(rejected, "row", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -264,5 +264,4 @@ def redact(docs: DataFrame) -> DataFrame:
     names = F.array(*(F.lit(f"[{kind}]") for kind in (*KINDS, ADDED)))
     redacted = _replaced(F.col("text"), F.col("spans"), lambda span: F.get(names, span["kind"]), F.lit(0))
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(redacted)
-    found = find_personal_data(docs).groupBy("doc_id").agg(F.first("spans").alias("spans"))
-    return docs.join(found, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    return find_personal_data(docs, docs.columns).withColumn("text", text).select(*docs.columns)

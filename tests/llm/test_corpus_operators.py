@@ -233,6 +233,11 @@ def test_rare_credentials_are_found_among_ordinary_numbers(spark, monkeypatch):
     assert {r.text for r in rows[300:]} == {"set [other] now"}
 
 
+def test_documents_without_an_id_are_redacted(spark):
+    rows = corpus(spark, [(None, "write to some.one@mail.example now"), (None, "nothing"), (1, None)])
+    assert {r.text for r in personal_data.redact(rows).collect()} == {"write to [email] now", "nothing", None}
+
+
 def test_languages_of_held_out_texts(spark):
     def text(letters, seed):
         chosen = random.Random(seed)
@@ -286,6 +291,16 @@ def test_quality_keeps_prose_and_rejects_debris(spark):
     assert kept == set(range(60)) and len(rows) == 67
 
 
+def test_documents_without_an_id_are_judged_and_merged_like_others(spark):
+    prose = [(None, words(i, 200)) for i in range(3)]
+    rows = corpus(spark, [*prose, prose[0], (7, prose[1][1]), (None, "too short"), (None, None)])
+    good = corpus_pipeline.keep_good_text(spark, rows, "")
+    assert sorted(r.text for r in good.collect()) == sorted([*(t for _, t in prose), prose[0][1], prose[1][1]])
+    single = corpus_pipeline.drop_near_duplicates(spark, good, "")
+    assert {(r.doc_id, r.text) for r in single.collect()} == {prose[0], (7, prose[1][1]), prose[2]}
+    assert single.count() == 3
+
+
 @pytest.mark.parametrize(
     "operator",
     [
