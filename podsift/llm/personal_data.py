@@ -1,18 +1,19 @@
 """Finding and redacting personal data, in column expressions only.
 
 Four kinds of spans are certain: e-mail and IP addresses, payment card numbers
-that pass their checksum, and international phone numbers.  A generator with
-high recall also proposes every run of characters that holds a digit or an
-``@``.  Boosted trees learn from the
+that pass their checksum, and international phone numbers.  Two generators with
+high recall also propose every run of characters that holds a digit or an
+``@``, and numbers written in groups with spaces.  Boosted trees learn from the
 corpus's own texts which proposals look like personal data: credentials in a
-well-known form and proposals that overlap a certain span
+well-known form and proposals without a letter or digit outside certain spans
 are examples, the others are not.  A bounded sample is drawn of each of these
 three, so that rare credentials count in a corpus full of ordinary numbers.
 Their features are the proposal's format and what stands before it.  The
 threshold is the lowest that keeps ``PRECISION`` on all proposals that the trees
 haven't learnt from.
 
-Certain spans always stay; the trees only add spans.  Null texts are empty.  If
+Certain spans always stay; the trees only add spans, which may reach beyond a
+certain one.  Null texts are empty.  If
 the sample holds no example, or nothing else, nothing is added.
 """
 
@@ -104,8 +105,9 @@ def certain_spans(text: Column) -> Column:
 
 
 def proposals(text: Column) -> Column:
-    """Runs without white space that hold a digit or an ``@``, in order."""
-    return located(text, r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+    """Runs without white space that hold a digit or an ``@``, and numbers in groups."""
+    runs = located(text, r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+    return F.concat(runs, located(text, r"(?<!\S)[+(]?+[0-9][0-9().-]*+(?: [(]?+[0-9][0-9().-]*+)++"))
 
 
 def _features() -> list[Column]:
@@ -121,6 +123,7 @@ def _features() -> list[Column]:
         share("a-f0-9").alias("hexadecimal"),
         share(".").alias("dots"),
         share("()-").alias("separators"),
+        share(" ").alias("spaces"),
         F.startswith(value, F.lit("+")).cast("double").alias("plus"),
         F.contains(value, F.lit("@")).cast("double").alias("at_sign"),
         F.contains(value, F.lit("=")).cast("double").alias("assigned"),
@@ -130,7 +133,7 @@ def _features() -> list[Column]:
 
 
 FEATURES = [
-    "length", "digits", "capitals", "hexadecimal", "dots", "separators", "plus", "at_sign",
+    "length", "digits", "capitals", "hexadecimal", "dots", "separators", "spaces", "plus", "at_sign",
     "assigned", "after_name", "after_number",
 ]
 
@@ -156,7 +159,8 @@ def _replaced(text: Column, spans: Column, name: Callable[[Column], Column], beg
 def find_personal_data(docs: DataFrame, keep: list[str] = ["doc_id"]) -> DataFrame:
     """``keep``, ``certain`` and ``spans``: both (start, kind, end) sorted by start and kind.
 
-    ``kind`` counts through ``KINDS``; spans that the trees add come after them.
+    ``kind`` counts through ``KINDS``; spans that the trees add come after them
+    and may overlap others.
     """
     shared_dir(docs.sparkSession)
     text = F.col("_text")
@@ -182,9 +186,10 @@ def find_personal_data(docs: DataFrame, keep: list[str] = ["doc_id"]) -> DataFra
         .checkpoint()
     )
     overlaps = F.exists("certain", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    outside = _replaced(F.col("value"), F.col("certain"), lambda s: F.lit(""), F.col("start"))
     proposed = (
         found.select("_row", "_order", "certain", F.inline("_proposed"))
-        .withColumn("beyond", ~overlaps)
+        .withColumn("beyond", F.when(overlaps, outside.rlike(r"[\p{L}\p{N}]")).otherwise(True))
         .select(
             "_row", "start", "end", "beyond",
             F.xxhash64("_order", "start", "end", "value").alias("order"),

@@ -226,11 +226,18 @@ def test_rare_credentials_are_found_among_ordinary_numbers(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "SAMPLE_PROPOSALS", 100)
     # Secrets and addresses are invented.
     secrets = [f"secret={words(i, 2).replace(' ', '+')}{i}" for i in range(60)]
+    joined = "secret=AB+CD/12@host.example.com"
     texts = [" ".join(f"in {1000 + (i * j) % 900} we" for j in range(40)) for i in range(300)]
-    texts += [f"set {secret} now" for secret in secrets]
+    texts += [f"set {secret} now" for secret in secrets] + [f"set {joined} now", "(write to me@host.example.com)."]
     rows = personal_data.redact(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows[:300]] == texts[:300]
-    assert {r.text for r in rows[300:]} == {"set [other] now"}
+    assert {r.text for r in rows[300:361]} == {"set [other] now"}
+    assert rows[361].text == "(write to [email])."
+
+
+def test_numbers_in_groups_are_proposed_whole(spark):
+    found = documents(spark, ["call (020) 7946 0958 or 12 now"]).select(personal_data.proposals(personal_data.F.col("text")))
+    assert {p.value for p in found.first()[0]} == {"(020)", "7946", "0958", "12", "(020) 7946 0958"}
 
 
 def test_documents_without_an_id_are_redacted(spark):
