@@ -46,8 +46,9 @@ ENTROPY_FACTOR = 1.05
 ENTROPY_SLACK = 2.0
 # How much above the median the share of fallback bytes may lie.
 MORE_FALLBACK = 0.05
-# A language with fewer documents than this uses its script's band.
-LEAST_DOCUMENTS = 50
+# A median of few documents is less certain: its band is wider by this share over
+# the square root of their number.
+FEW_DOCUMENTS_SLACK = 0.25
 
 # Ranges of letters that tell scripts apart; anything else is "other".
 SCRIPTS = {
@@ -154,11 +155,13 @@ def measure_documents(docs: DataFrame, keep: list[str], model_path: str) -> Data
 def _usual() -> Column:
     """Whether a document's measures lie in its ``band`` of medians."""
     chars, usual_chars = F.col("chars_per_token"), F.col("band.chars_per_token")
-    lowest = F.col("band.token_entropy") / (ENTROPY_FACTOR + ENTROPY_SLACK / F.col("n_words"))
+    wider = 1 + FEW_DOCUMENTS_SLACK / F.sqrt("band.documents")
+    factor = CHARS_PER_TOKEN_FACTOR * wider
+    lowest = F.col("band.token_entropy") / (wider * (ENTROPY_FACTOR + ENTROPY_SLACK / F.col("n_words")))
     return (
-        chars.between(usual_chars / CHARS_PER_TOKEN_FACTOR, usual_chars * CHARS_PER_TOKEN_FACTOR)
+        chars.between(usual_chars / factor, usual_chars * factor)
         & (F.col("token_entropy") >= lowest)
-        & (F.col("fallback_share") <= F.col("band.fallback_share") + MORE_FALLBACK)
+        & (F.col("fallback_share") <= F.col("band.fallback_share") + MORE_FALLBACK * wider)
     )
 
 
@@ -173,15 +176,10 @@ def judge_documents(docs: DataFrame, model_path: str, keep: list[str] = ["doc_id
     )
     sound = measured.where(~F.col("base_failed"))
     medians = F.struct(
-        *(F.percentile_approx(n, 0.5).alias(n) for n in ("chars_per_token", "fallback_share", "token_entropy"))
-    )
-    languages = (
-        sound.where(F.col("lang").isNotNull())
-        .groupBy("lang")
-        .agg(F.count(F.lit(1)).alias("documents"), medians.alias("of_language"))
-        .where(F.col("documents") >= LEAST_DOCUMENTS)
-        .drop("documents")
+        F.count(F.lit(1)).alias("documents"),
+        *(F.percentile_approx(n, 0.5).alias(n) for n in ("chars_per_token", "fallback_share", "token_entropy")),
     )
+    languages = sound.where(F.col("lang").isNotNull()).groupBy("lang").agg(medians.alias("of_language"))
     scripts = sound.groupBy("script").agg(medians.alias("of_script"))
     banded = (
         measured.join(languages, "lang", "left")

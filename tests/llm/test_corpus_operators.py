@@ -298,6 +298,14 @@ def test_quality_keeps_prose_and_rejects_debris(spark):
     assert kept == set(range(60)) and len(rows) == 67
 
 
+def test_a_small_language_is_not_judged_by_a_large_one(spark):
+    common = "the house and of time people with water over there year great little school world again because".split()
+    rows = [(i, " ".join(random.Random(i).choices(common, k=150)), "en", None, "x") for i in range(60)]
+    rows += [(i, words(i, 200), "xx", None, "x") for i in range(60, 65)]
+    judged = quality.judge_documents(spark.createDataFrame(rows, SCHEMA), quality.default_model()).collect()
+    assert all(r.kept for r in judged if r.doc_id >= 60)
+
+
 def test_documents_without_an_id_are_judged_and_merged_like_others(spark):
     prose = [(None, words(i, 200)) for i in range(3)]
     rows = corpus(spark, [*prose, prose[0], (7, prose[1][1]), (None, "too short"), (None, None)])
