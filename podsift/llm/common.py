@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from podsift.session import ship_package
+from podsift.session import scratch_dir, ship_package
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -34,6 +34,16 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the cluster's shared folder and read again.
+
+    What follows starts from the written table, also when an executor is lost.
+    """
+    path = scratch_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def row_key() -> Column:
     """What a document's row holds, short enough to join by.
 
@@ -51,7 +61,7 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds a bounded amount of text."""
     sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
     start = held = 0
@@ -88,7 +98,7 @@ def per_document(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = worker()
         for whole in batches:
-            for batch in _slices(whole, inputs[0]):
+            for batch in text_slices(whole, inputs[0]):
                 rows = step(*(batch.column(c).to_pylist() for c in inputs))
                 columns = zip(*rows) if rows else ((),) * len(types)
                 new = [pa.array(list(c), t) for c, t in zip(columns, types)]

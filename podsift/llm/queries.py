@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podsift.llm import (
     byte_pairs,
+    credentials,
     fingerprints,
     language,
     near_duplicates,
@@ -121,3 +122,22 @@ def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     labels = spark.read.schema("doc_id bigint, quality bigint, toxic bigint").parquet(f"{tables_dir}/labels.parquet")
     return toxicity.severity(docs, toxicity.learn(docs, labels))
+
+
+def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts and places of the certain kinds, and all spans.
+
+    A document's source owns it; ``n_live`` counts the spans whose value few owners hold.
+    """
+    found = credentials.find_credentials(read_documents(spark, tables_dir))
+
+    def count(number: int, kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(n, kind) for n, kind in enumerate(credentials.KINDS)]
+    certain = credentials.written(F.filter("spans", lambda s: s["kind"] < len(credentials.KINDS)))
+    live = F.filter("spans", lambda s: s["owners"] <= credentials.MOST_OWNERS)
+    return found.select(
+        "doc_id", *counts, F.sha2(certain, 256).alias("base_sha256"), credentials.written(F.col("spans")).alias("spans"),
+        F.size(live).cast("bigint").alias("n_live"),
+    )
