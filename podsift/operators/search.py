@@ -13,7 +13,7 @@ of each query per task cross the network before the final ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podsift.functions.state import effective_transcript, has_transcript
@@ -110,10 +110,22 @@ def bm25_from_matches(matches: DataFrame, episodes: DataFrame) -> DataFrame:
     counts per task, one row shuffled); they need no clustering.
     """
     size = corpus_size(episodes).select(F.struct("n_docs", "avgdl")).scalar()
-    n_docs, avgdl = size["n_docs"], size["avgdl"]
-    idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
-    norm = F.col("tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / avgdl)
-    part = F.col("qtf") * idf * F.col("tf") * F.lit(K1 + 1) / norm
+    return bm25(matches, size["n_docs"], size["avgdl"])
+
+
+def inverse_frequency(df: Column, n_docs: Column) -> Column:
+    """A term's weight from the number of transcripts that contain it."""
+    return F.log(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
+
+
+def saturated(tf: Column, dl: Column, avgdl: Column) -> Column:
+    """What ``tf`` occurrences in a transcript of ``dl`` tokens multiply a term's weight by."""
+    return tf * F.lit(K1 + 1) / (tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / avgdl))
+
+
+def bm25(matches: DataFrame, n_docs: Column, avgdl: Column) -> DataFrame:
+    """(query, id, score) of (query, id, tf, dl, qtf, df) matches in a corpus of known size."""
+    part = F.col("qtf") * inverse_frequency(F.col("df"), n_docs) * saturated(F.col("tf"), F.col("dl"), avgdl)
     return matches.groupBy("query", "id").agg(F.round(F.sum(part), SCORE_DECIMALS).alias("score"))
 
 

@@ -22,6 +22,7 @@ SCHEMAS = {
     "downloads": "id string, downloaded boolean, error string, run_id bigint",
     "transcripts": "id string, transcription string, status int, error string, run_id bigint",
     "searches": "query_id bigint, q string, asked_at timestamp",
+    "app_searches": "request_id bigint, q string, asked_at timestamp",
 }
 
 EPISODE_COLUMNS = [

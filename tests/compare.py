@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = [
     "feed_urls", "feed_bodies", "episodes", "stored_objects", "audio_files",
-    "downloads", "transcripts", "searches",
+    "downloads", "transcripts", "searches", "app_searches",
 ]
 
 
