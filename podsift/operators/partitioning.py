@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows over at least as many tasks as the cluster runs at once.
 
-    Parsing, tokenising and decoding cost CPU per row; an input read as
-    fewer partitions than the default parallelism (a small table in one file
-    or row group) is redistributed first.  An input that already has enough
-    partitions is left alone, so a large table pays no extra shuffle.
+    Parsing, tokenising and decoding cost CPU per row, but a small table is read in
+    few pieces.  An input whose estimated size fills a scan of all cores is left
+    alone, so a large table pays no extra shuffle.  The estimate comes from the plan;
+    nothing runs for it.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    spark = df.sparkSession
+    want = spark.sparkContext.defaultParallelism
+    conf = spark._jsparkSession.sessionState().conf()
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df if size >= want * conf.filesMaxPartitionBytes() else df.repartition(want)
 
 
 def cluster(df: DataFrame, *keys: str) -> DataFrame:

@@ -130,6 +130,24 @@ def download_missing(
     return written
 
 
+def fill_store(
+    spark: SparkSession,
+    index: DataFrame,
+    objects: DataFrame,
+    ws: Workspace,
+    downloads_log: DataFrame,
+    fetcher=None,
+) -> DataFrame:
+    """Download what is missing and check it: (id, downloaded, length, sha256), as read back from the store.
+
+    Objects that the workspace's store already holds aren't downloaded again.
+    """
+    present = objects.unionByName(store_listing_of(spark, ws))
+    outcomes = download_missing(spark, index, present, ws, downloads_log, fetcher).select("id", "downloaded")
+    stored = fetch.read_back(outcomes.where("downloaded"), ws.store)
+    return outcomes.join(stored, "id", "left").select("id", "downloaded", "length", "sha256")
+
+
 def mark_present_downloads(index: DataFrame, objects: DataFrame, ws: Workspace, run_id: int) -> DataFrame:
     """Log ``downloaded = true`` for stored audio whose flag says otherwise."""
     stale = catalog.reconcile_download_flags(index, objects).where(F.col("action") == "mark_downloaded")
