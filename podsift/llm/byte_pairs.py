@@ -36,8 +36,13 @@ LEAF_TOKENS = 4096
 FIRST_WINDOW = 8
 
 
+def _is_space(char: str) -> bool:
+    """White space of the split pattern, which U+001C to U+001F aren't."""
+    return char.isspace() and not "\x1c" <= char <= "\x1f"
+
+
 def _kind(char: str) -> str:
-    if char.isspace():
+    if _is_space(char):
         return "space"
     if char.isalpha():
         return "letter"
@@ -93,7 +98,7 @@ class TreeCodec:
     def _final(self, ids: list[int], at: int, unchanged: bool) -> bool:
         """Whether tokens beyond the edge before ``ids[at]`` are settled."""
         before, after = self._last_char(ids, at), self._first_char(ids, at)
-        if after.isspace() and not before.isspace():
+        if _is_space(after) and not _is_space(before):
             return True
         return unchanged and _kind(before) == _kind(after)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podsift.session import shared_dir
+from podsift.operators.ranking import numbered
 
 BINS = 128
 LOW_BITS = 8
@@ -25,8 +25,8 @@ SHINGLE_WORDS = 5
 KEPT_BITS = 48
 # Documents that are ordered together when looking for each one's successor.
 ORDERED_TOGETHER = 512
-# Ranges of ids at most; with more documents the ranges grow.
-MOST_RANGES = 2000
+# Ranges of ids at most, as all tasks know their limits; 100 TB make ranges of 1 GB.
+MOST_RANGES = 100_000
 
 
 def bin_minima(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -100,35 +100,40 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "low_bits"
 def with_next_text(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_id, next_text): the document with the next larger id.
 
-    The last document's successor is the first.  Ids are cut into ranges of
-    about equal numbers of documents, each of which is sorted on its own; the
-    first document of a range follows the last one of the range before.  Null
-    texts are empty.
+    The last document's successor is the first.  Ids are cut into ranges of equal
+    numbers of documents, each of which is sorted on its own.  The first document of
+    a range is also sent to the end of the range before it, so texts are shuffled
+    once.  Null texts are empty; null ids come first, and rows with one id are ordered
+    by their texts.
     """
-    shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = min(max(1, docs.count() // ORDERED_TOGETHER), MOST_RANGES)
-    shares = [n / ranges for n in range(1, ranges)]
-    cuts = docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] if shares else []
-    limits = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<bigint>")
-    placed = docs.withColumn("range", F.size(F.filter(limits, lambda cut: cut < F.col("doc_id"))))
-    firsts = [row["first"] for row in placed.groupBy("range").agg(F.min("doc_id").alias("first")).collect()]
-    heads = docs.where(F.col("doc_id").isin(firsts)).select(
-        F.col("doc_id").alias("head_id"), F.col("text").alias("head")
+    placed = numbered(docs.select("doc_id"), [F.col("doc_id")])
+    total = placed.agg(F.max("size")).first()[0] or 0
+    together = max(ORDERED_TOGETHER, -(-total // MOST_RANGES))
+    cuts = [row.doc_id for row in placed.where(F.col("position") % together == 0).orderBy("position").collect()]
+    limits = sorted(set(cuts[1:]) - {None, *cuts[:1]})
+    known = F.filter(F.split(F.lit(",".join(map(str, limits))), ","), lambda limit: limit != "").cast("array<bigint>")
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(limits).bit_length() or 1))))
+
+    def further(at: Column, step: Column) -> Column:
+        return F.when(F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)
+
+    # Halving finds how many limits an id has reached.
+    ranged = docs.withColumn("range", F.aggregate(steps, F.lit(0), further))
+
+    def place(number: Column, turn: int) -> Column:
+        return F.struct(number.alias("range"), F.lit(turn).alias("turn"))
+
+    opens_range = F.get(known, F.col("range") - 1) == F.col("doc_id")
+    opens_table = F.col("doc_id").eqNullSafe(F.lit(cuts[0] if cuts else None))
+    places = F.array(
+        place(F.col("range"), 0),
+        F.when(opens_range, place(F.col("range") - 1, 1)),
+        F.when(opens_table, place(F.lit(len(limits)), 2)),
     )
-    within = Window.partitionBy("range").orderBy("doc_id")
-    following = placed.withColumn("next_id", F.lead("doc_id").over(within)).withColumn(
+    sent = ranged.select("doc_id", "text", F.inline(F.filter(places, lambda p: p.isNotNull())))
+    within = Window.partitionBy("range").orderBy("turn", "doc_id", "text")
+    following = sent.withColumn("next_id", F.lead("doc_id").over(within)).withColumn(
         "next_text", F.lead("text").over(within)
     )
-    starts = F.array(*map(F.lit, firsts)).cast("array<bigint>")
-    head_id = F.coalesce(F.array_min(F.filter(starts, lambda s: s > F.col("doc_id"))), F.array_min(starts))
-    return (
-        following.withColumn("head_id", F.when(F.col("next_id").isNull(), head_id))
-        .join(heads, "head_id", "left")
-        .select(
-            "doc_id",
-            "text",
-            F.coalesce("next_id", "head_id").alias("next_id"),
-            F.coalesce("next_text", "head").alias("next_text"),
-        )
-    )
+    return following.where("turn = 0").select("doc_id", "text", "next_id", "next_text")

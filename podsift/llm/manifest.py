@@ -21,19 +21,18 @@ ordered by their leaves.  Without rows there are no trees.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 from itertools import chain
-from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from podsift.llm.common import stored
+from podsift.operators.ranking import joined, numbered
 from podsift.session import ship_package
+from podsift.sources.sinks import stored
 
 DIGITS = 64  # of a digest
 
@@ -104,36 +103,6 @@ def _kept(rows: DataFrame) -> DataFrame:
     return stored(rows, "manifest")
 
 
-def _with(rows: DataFrame, more: DataFrame, *names: str) -> DataFrame:
-    """Inner join on ``names``, null being equal to null."""
-    keys = {name: f"_same_{name}" for name in names}
-    more = more.withColumnsRenamed(keys)
-    matched = reduce(and_, (F.col(name).eqNullSafe(F.col(same)) for name, same in keys.items()))
-    return rows.join(more, matched).drop(*keys.values())
-
-
-def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` with each one's ``position`` in its ``group`` and the group's ``size``.
-
-    Rows are sorted in ranges, so a large group is dealt over many tasks; where a
-    range begins is counted from one row for each range and group.
-    """
-    ordered = rows.repartitionByRange("group", *order).sortWithinPartitions("group", *order)
-    placed = _kept(ordered.withColumn("at", F.monotonically_increasing_id()))
-    placed = placed.withColumn("range", F.shiftright("at", 33))
-    parts = placed.groupBy("group", "range").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("rows"))
-    whole = Window.partitionBy("group")
-    earlier = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(
-        "group",
-        "range",
-        (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
-        F.sum("rows").over(whole).alias("size"),
-    )
-    position = (F.col("at") + F.col("shift")).alias("position")
-    return _with(placed, parts, "group", "range").select(*rows.columns, position, "size")
-
-
 def _blocks(nodes: DataFrame, shape: Shape):
     return nodes.withColumn("block", F.expr(f"position div {shape.block}")).groupBy("group", "block")
 
@@ -182,7 +151,7 @@ def _ways_up(nodes: DataFrame, shape: Shape) -> DataFrame:
     above = _ways_up(_tops(nodes, shape), shape).select(
         "group", F.col("position").alias("block"), F.col("siblings").alias("higher"), F.col("root").alias("top")
     )
-    return _with(within.drop("root"), above, "group", "block").select(
+    return joined(within.drop("root"), above, "group", "block").select(
         "group", "position", F.concat("siblings", "higher").alias("siblings"), F.col("top").alias("root")
     )
 
@@ -199,14 +168,14 @@ def versions(leaves: DataFrame, group: str = "source", key: str = "doc_id", shap
     """
     ship_package(leaves.sparkSession)
     rows = _kept(leaves.select(F.col(group).alias("group"), F.col(key).alias("key"), "leaf", "found"))
-    nodes = _kept(numbered(rows, ["key", "leaf", "found"]).withColumnRenamed("leaf", "digest"))
+    nodes = _kept(numbered(rows, [F.col("key"), F.col("leaf"), F.col("found")], ["group"]).withColumnRenamed("leaf", "digest"))
     in_group = _kept(_ways_up(_tops(nodes, shape), shape))
     subroots = in_group.where("position = 0").select("group", F.col("root").alias("digest"))
     subroots = subroots.select(F.lit(0).alias("group"), F.struct("group").alias("name"), "digest")
-    subroots = _kept(numbered(_kept(subroots), ["name"]))
-    across = _with(subroots.select("group", "position", "name"), _ways_up(subroots, shape), "group", "position")
+    subroots = _kept(numbered(_kept(subroots), [F.col("name")], ["group"]))
+    across = joined(subroots.select("group", "position", "name"), _ways_up(subroots, shape), "group", "position")
     across = across.select("name.group", F.col("siblings").alias("higher"), "root")
-    above = _with(in_group.withColumnRenamed("root", "subroot"), across, "group").select(
+    above = joined(in_group.withColumnRenamed("root", "subroot"), across, "group").select(
         "group", "position", F.concat("siblings", "higher").alias("siblings"), "subroot", "root"
     )
     results = "leaf string, subroot string, root string, proof_sha256 string, copied array<string>"

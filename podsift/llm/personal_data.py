@@ -12,9 +12,9 @@ Their features are the proposal's format and what stands before it.  The
 threshold is the lowest that keeps ``PRECISION`` on all proposals that the trees
 haven't learnt from.
 
-Certain spans always stay; the trees only add spans, which may reach beyond a
-certain one.  Null texts are empty.  If
-the sample holds no example, or nothing else, nothing is added.
+Certain spans and well-known credentials always stay; the trees only add spans,
+which may reach beyond a certain one.  Null texts are empty.  If the sample holds no
+example, or nothing else, the trees add nothing.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ ADDED = "other"
 
 CREDENTIAL = r"^(?:AKIA[0-9A-Z]{16}|(?:password|secret|token|key)=.{8,}|\"[0-9a-f]{32,}\")$"
 
+# Kind of example: well-known credentials.
+KNOWN = 2
 # Of each kind of example.
 SAMPLE_PROPOSALS = 10_000
 PRECISION = 0.98
@@ -193,15 +195,17 @@ def find_personal_data(docs: DataFrame, keep: list[str] = ["doc_id"]) -> DataFra
         .select(
             "_row", "start", "end", "beyond",
             F.xxhash64("_order", "start", "end", "value").alias("order"),
-            F.when(F.col("value").rlike(CREDENTIAL), 2).when(~F.col("beyond"), 1).otherwise(0).alias("example"),
+            F.when(F.col("value").rlike(CREDENTIAL), KNOWN).when(~F.col("beyond"), 1).otherwise(0).alias("example"),
             *_features(),
         )
         .checkpoint()
     )
+    place = ["_row", "start", "end", "beyond"]
+    accepted = proposed.where(F.col("example") == KNOWN).select(*place)
     judged = _judge(proposed)
-    if judged is None:
-        return found.select(*keep, "certain", F.col("certain").alias("spans"))
-    added = judged.where("beyond").groupBy("_row").agg(
+    if judged is not None:
+        accepted = accepted.unionByName(judged.select(*place))
+    added = accepted.where("beyond").groupBy("_row").agg(
         F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).cast(SPANS).alias("added")
     )
     everything = F.sort_array(F.concat("certain", F.coalesce("added", F.array().cast(SPANS))))

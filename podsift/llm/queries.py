@@ -19,6 +19,7 @@ from podsift.llm import (
     toxicity,
 )
 from podsift.llm.common import read_documents
+from podsift.sources.sinks import stored
 
 
 def tokenizer_fertility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,14 +89,20 @@ def minhash_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("substring(text, 1, length(text) - length(text) div 4)"),
         F.expr("substring(next_text, 1, length(text) div 4)"),
     )
-    prints = pairs.select("doc_id", "text", "next_id", n_chars.cast("bigint").alias("n_chars"), edited.alias("edited"))
+    # An id and its text, because rows may share or lack an id.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    next_key = F.struct(F.col("next_id").alias("doc_id"), F.xxhash64("next_text").alias("text_hash"))
+    prints = pairs.select(
+        "doc_id", "text", key.alias("key"), next_key.alias("next_key"), n_chars.cast("bigint").alias("n_chars"),
+        edited.alias("edited"),
+    )
     prints = fingerprints.with_fingerprint(prints, "text", "own")
     prints = fingerprints.with_fingerprint(prints, "edited", "changed").select(
-        "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "changed"
+        "doc_id", "key", "next_key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "changed"
     )
-    prints = prints.checkpoint()
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next_own"))
-    return prints.join(following, "next_id").select(
+    prints = stored(prints, "fingerprints")
+    following = prints.select(F.col("key").alias("next_key"), F.col("own").alias("next_own")).dropDuplicates(["next_key"])
+    return prints.join(following, "next_key").select(
         "doc_id",
         "n_chars",
         "edited_sha256",

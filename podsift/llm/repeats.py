@@ -25,8 +25,8 @@ half share bytes, more than those of the whole range, and only stretches equal
 in these stay together.  Equal halves are counted and settled as before.  In
 the end a half has one start, and its strings are equal or apart.
 
-Null and empty texts, and texts shorter than ``length``, lose nothing.  A
-``doc_id`` stands for one text; rows that repeat it are copies of each other.
+Null and empty texts, and texts shorter than ``length``, lose nothing.  Rows may
+lack a ``doc_id`` or share one; equal rows are copies of each other.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podsift.llm.common import per_document
@@ -136,9 +136,9 @@ STRETCH = "first:bigint,last:bigint,anchor:bigint,anchor_hash:bigint,whole_hash:
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(doc_id, first, last): runs of starts of strings that occur elsewhere.
+    """(_row, first, last): runs of starts of strings that occur elsewhere.
 
-    ``docs`` has ``doc_id`` and ``text``; see ``_pieces`` for ``keep``.
+    ``docs`` has ``text`` and ``_row``, a binary key; see ``_pieces`` for ``keep``.
     """
     shared_dir(docs.sparkSession)
 
@@ -149,18 +149,18 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...]
         ]
 
     found = (
-        per_document(docs, ["doc_id"], f"found array<struct<{STRETCH}>>", find)
-        .select("doc_id", F.inline("found"))
+        per_document(docs, ["_row"], f"found array<struct<{STRETCH}>>", find)
+        .select("_row", F.inline("found"))
     )
     # Most anchors occur once.  Finding them all again costs less than storing them.
     shared = found.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     found = found.join(shared.select("anchor_hash"), "anchor_hash").checkpoint()
     kinds = found.groupBy("anchor_hash", "whole_hash").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("doc_id", "first", "last", "anchor")).alias("one"),
+        F.min(F.struct("_row", "first", "last", "anchor")).alias("one"),
     )
     kinds = kinds.checkpoint()
-    settled = found.join(kinds.where("copies > 1"), ["anchor_hash", "whole_hash"]).select("doc_id", "first", "last")
+    settled = found.join(kinds.where("copies > 1"), ["anchor_hash", "whole_hash"]).select("_row", "first", "last")
     several = kinds.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     edges = kinds.join(several, "anchor_hash").select("anchor_hash", "kinds", "one.*")
     too_many = F.col("kinds") > SORTED_ROWS
@@ -172,13 +172,13 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...]
 
 
 def _pieces(docs: DataFrame, edges: DataFrame, length: int, keep: tuple[str, ...]) -> DataFrame:
-    """(doc_id, anchor_hash, first, before, symbols): the bytes of stretches.
+    """(_row, anchor_hash, first, before, symbols): the bytes of stretches.
 
     ``before`` counts the bytes from the first start to the anchor.  ``keep``
     names columns that are read though not needed, so that Spark can use the
     same shuffled texts here and where passages are cut.
     """
-    of_document = edges.groupBy("doc_id").agg(
+    of_document = edges.groupBy("_row").agg(
         F.collect_list(F.struct("first", "last", "anchor", "anchor_hash")).alias("edges")
     )
 
@@ -195,8 +195,8 @@ def _pieces(docs: DataFrame, edges: DataFrame, length: int, keep: tuple[str, ...
 
     piece = "anchor_hash:bigint,first:bigint,before:bigint,symbols:binary"
     return per_document(
-        docs.join(of_document, "doc_id"), ["doc_id", *keep], f"pieces array<struct<{piece}>>", cut, ("text", "edges")
-    ).select("doc_id", F.inline("pieces"))
+        docs.join(of_document, "_row"), ["_row", *keep], f"pieces array<struct<{piece}>>", cut, ("text", "edges")
+    ).select("_row", F.inline("pieces"))
 
 
 def split_groups(pieces: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
@@ -223,7 +223,7 @@ def split_groups(pieces: DataFrame, length: int, most: int) -> tuple[DataFrame,
             .withColumns({"from": F.greatest("column", "half.low"), "to": F.least("last", "half.high")})
             .where(F.col("from") <= F.col("to"))
             .select(
-                "doc_id",
+                "_row",
                 "anchor_hash",
                 (F.col("first") + skipped).alias("first"),
                 (F.lit(reach) - F.col("from")).alias("before"),
@@ -239,17 +239,17 @@ def split_groups(pieces: DataFrame, length: int, most: int) -> tuple[DataFrame,
         keyed = halved.withColumns(hashes).checkpoint()
         kinds = (
             keyed.groupBy("anchor_hash", "whole_hash")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first")).alias("one"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("_row", "first")).alias("one"))
             .checkpoint()
         )
         settled.append(
             keyed.join(kinds.where("copies > 1"), ["anchor_hash", "whole_hash"]).select(
-                "doc_id", "first", (F.col("first") + F.length("symbols") - length).alias("last")
+                "_row", "first", (F.col("first") + F.length("symbols") - length).alias("last")
             )
         )
         several = kinds.groupBy("anchor_hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
         ones = kinds.join(several, "anchor_hash").select("anchor_hash", "whole_hash", "kinds", "one.*")
-        different = keyed.join(ones, ["anchor_hash", "whole_hash", "doc_id", "first"])
+        different = keyed.join(ones, ["anchor_hash", "whole_hash", "_row", "first"])
         small.append(different.where(F.col("kinds") <= most).select(*names))
         rows = different.where(F.col("kinds") > most).select(*names, "low", "high")
         if several.where(F.col("kinds") > most).isEmpty():
@@ -273,17 +273,18 @@ def _sorted_edges(pieces: DataFrame, length: int) -> DataFrame:
                 data = np.frombuffer(piece.as_buffer(), dtype=np.uint8)
                 symbols[row, skipped : skipped + len(data)] = data
             found = repeated_columns(np.ascontiguousarray(symbols.T), groups, length).T
-            keys, first = rows.column("doc_id").to_pylist(), rows.column("first").to_numpy()
+            keys, first = rows.column("_row").to_pylist(), rows.column("first").to_numpy()
             runs = [
                 (keys[row], a, b)
                 for row in np.flatnonzero(found.any(axis=1))
                 for a, b in _runs(np.flatnonzero(found[row]) - (reach - before[row]) + first[row])
             ]
             if runs:
-                columns = [pa.array(list(c), pa.int64()) for c in zip(*runs)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "last"])
+                types = pa.binary(), pa.int64(), pa.int64()
+                columns = [pa.array(list(c), t) for c, t in zip(zip(*runs), types)]
+                yield pa.RecordBatch.from_arrays(columns, ["_row", "first", "last"])
 
-    return aligned.mapInArrow(sort_columns, "doc_id bigint, first bigint, last bigint")
+    return aligned.mapInArrow(sort_columns, "_row binary, first bigint, last bigint")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -305,6 +306,12 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _row_key() -> Column:
+    """The document's id and a hash of its text: rows with one id and different texts are apart."""
+    text = F.lpad(F.hex(F.xxhash64("text")), 16, "0")
+    return F.unhex(F.concat(F.coalesce(F.lpad(F.hex("doc_id"), 16, "0"), F.lit("")), text))
+
+
 def without_repeats(
     docs: DataFrame, keep: list[str], length: int = LENGTH, whole_characters: bool = False
 ) -> DataFrame:
@@ -312,15 +319,12 @@ def without_repeats(
 
     With ``whole_characters``, ``kept_bytes`` also lacks what a cut inside a
     character leaves of it, so that it is valid text.
-    Documents without a ``doc_id`` are neither searched nor cut.
     """
-    keep = list(dict.fromkeys(["doc_id", *keep]))
-    docs = docs.select(*keep, "text")
-    named = docs.where(F.col("doc_id").isNotNull())
-    runs = repeated_starts(named, length, tuple(keep))
-    of_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    with_runs = named.join(of_document, "doc_id", "left").select(*keep, "text", "runs")
-    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("runs", F.lit(None).cast(with_runs.schema["runs"].dataType))
+    keep = list(dict.fromkeys(keep))
+    docs = docs.select(*keep, "text").withColumn("_row", _row_key())
+    runs = repeated_starts(docs, length, tuple(keep))
+    of_document = runs.groupBy("_row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    with_runs = docs.join(of_document, "_row", "left").select(*keep, "text", "runs")
 
     def remove():
         def cut(text, runs):
@@ -341,7 +345,7 @@ def without_repeats(
         return lambda texts, runs: [cut(*pair) for pair in zip(texts, runs)]
 
     return per_document(
-        with_runs.unionByName(unnamed),
+        with_runs,
         keep,
         "n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept_bytes binary",
         remove,

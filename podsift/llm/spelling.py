@@ -35,8 +35,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podsift.llm.common import stored, text_slices
+from podsift.llm.common import text_slices
 from podsift.session import ship_package
+from podsift.sources.sinks import stored
 
 # Letters of the Latin alphabet with those of Western Europe.
 LETTERS = r"[A-Za-zÀ-ÿ]+"

@@ -29,7 +29,7 @@ from podsift.llm.common import DOCUMENTS
 
 PIECES = [
     "the", "THE", "in", "ing", " ", "  ", "\n", "\t", "'s", "'r", "e", "'", "!", "!!", "==", "1", "23", "é", "é",
-    "漢字", "、", "🙂", "▁", " ", "<|endoftext|>", "<s>", "\x00", "²", "İ",
+    "漢字", "、", "🙂", "▁", " ", "<|endoftext|>", "<s>", "\x00", "²", "İ", "\x1c", "\x1f",
 ]
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string"
 
@@ -188,7 +188,15 @@ def test_fingerprints_estimate_shared_shingles(spark):
 
 def test_every_document_gets_its_successor(spark):
     rows = fingerprints.with_next_text(documents(spark, [str(i) for i in range(1500)])).collect()
-    assert {r.doc_id: r.next_text for r in rows} == {i: str((i + 1) % 1500) for i in range(1500)}
+    assert {r.doc_id: r.next_text for r in rows} == {i: str((i + 1) % 1500) for i in range(1500)} and len(rows) == 1500
+
+
+def test_successors_of_repeated_and_missing_ids(spark):
+    texts = [(None, "b"), (None, "a"), (5, "y"), (5, "x"), (-7, None)]
+    rows = fingerprints.with_next_text(corpus(spark, texts)).collect()
+    assert {(r.doc_id, r.text): (r.next_id, r.next_text) for r in rows} == {
+        (None, "a"): (None, "b"), (None, "b"): (-7, ""), (-7, ""): (5, "x"), (5, "x"): (5, "y"), (5, "y"): (None, "a"),
+    }
 
 
 def test_certain_personal_data_against_plain_patterns(spark):
@@ -222,6 +230,18 @@ def test_redaction_replaces_spans(spark):
     assert [r.text for r in row.orderBy("doc_id").collect()] == ["write to [email] now", None]
 
 
+def test_a_single_credential_is_redacted(spark):
+    rows = corpus(spark, [(1, "set password=hunter2hunter2 now"), (2, "nothing here")])  # the password is made up
+    assert {r.text for r in personal_data.redact(rows).collect()} == {"set [other] now", "nothing here"}
+
+
+def test_rows_with_one_id_or_none_keep_their_own_cuts(spark):
+    shared = words(30, 100)
+    texts = [(1, shared + words(31, 50)), (1, words(32, 200)), (None, shared + words(33, 50)), (None, words(34, 200)), (3, None)]
+    found = repeats.without_repeats(corpus(spark, texts), ["doc_id"]).collect()
+    assert sorted(len(r.kept_bytes) for r in found) == sorted(len(t or "") - len(shared) * (i in (0, 2)) for i, (_, t) in enumerate(texts))
+
+
 def test_rare_credentials_are_found_among_ordinary_numbers(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "SAMPLE_PROPOSALS", 100)
     # Secrets and addresses are invented.
