@@ -307,9 +307,13 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _row_key() -> Column:
-    """The document's id and a hash of its text: rows with one id and different texts are apart."""
+    """The document's id and a hash of its text: rows with one id and different texts are apart.
+
+    Spark sees that it is never null, so all joins by it can share the shuffled texts.
+    """
     text = F.lpad(F.hex(F.xxhash64("text")), 16, "0")
-    return F.unhex(F.concat(F.coalesce(F.lpad(F.hex("doc_id"), 16, "0"), F.lit("")), text))
+    key = F.unhex(F.concat(F.coalesce(F.lpad(F.hex("doc_id"), 16, "0"), F.lit("")), text))
+    return F.coalesce(key, F.lit(bytearray()))
 
 
 def without_repeats(
