@@ -166,3 +166,12 @@ def transcription_run_summary(transcripts: DataFrame, episodes: DataFrame) -> Da
         )
     )
     return per_run.join(ids, "run_id").select("run_id", "updates", "failures", "ids", "unknown_ids")
+
+
+def transcript_coverage_by_month(episodes: DataFrame) -> DataFrame:
+    """Per feed and UTC month of publication: episodes, transcribed ones and their share."""
+    month = F.date_trunc("month", "published").alias("month")
+    counted = episodes.where(F.col("published").isNotNull()).groupBy("feed", month).agg(
+        F.count(F.lit(1)).alias("episodes"), F.count_if(has_transcript()).alias("transcribed")
+    )
+    return counted.withColumn("share", F.col("transcribed") / F.col("episodes"))

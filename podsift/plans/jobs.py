@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podsift.operators import assemble, audio, catalog, feeds, fetch, recognize
+from podsift.operators.catalogue_state import CatalogueState
 from podsift.operators.recognize import RecognizerFactory
 from podsift.session import scratch_dir, ship_package, use_utc
 from podsift.sources import sinks, store
@@ -360,6 +361,22 @@ def current_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def catalogue_versions(spark: SparkSession, tables_dir: str, runs: int = 1000) -> DataFrame:
+    """Fold both logs into the catalogue, ``runs`` runs a version, and show what each version changed."""
+    use_utc(spark)
+    state = CatalogueState(spark, scratch_dir(spark, "catalogue-versions"))
+    state.start(read_table(spark, tables_dir, "episodes"))
+    version = F.expr(f"run_id div {runs}").alias("version")
+    logs = [read_table(spark, tables_dir, name) for name in ("downloads", "transcripts")]
+    numbers = logs[0].select(version).union(logs[1].select(version)).distinct()
+    rows = []
+    # One row for each thousand runs that were logged.
+    for (number,) in sorted(numbers.collect()):
+        folded = state.fold(*(log.where(version == number) for log in logs))
+        rows.append((number, *state.summary(folded).first()))
+    return spark.createDataFrame(rows, "version bigint, downloaded bigint, transcribed bigint, changed bigint")
+
+
 def download_missing_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download the audio of every pending episode over HTTP; returns the outcomes logged."""
     ws = _workspace(spark, "download")

@@ -87,6 +87,11 @@ def repeated_download_failures(spark: SparkSession, tables_dir: str) -> DataFram
     return stats.repeated_download_failures(_t(spark, tables_dir, "downloads"), _t(spark, tables_dir, "episodes"))
 
 
+def transcript_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and month of publication: the share of episodes with a finished transcript."""
+    return stats.transcript_coverage_by_month(_t(spark, tables_dir, "episodes"))
+
+
 def transcription_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transcription run: updates, failures, ids and unknown ids."""
     return stats.transcription_run_summary(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "episodes"))
