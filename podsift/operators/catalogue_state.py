@@ -28,7 +28,7 @@ class CatalogueState:
     def start(self, episodes: DataFrame) -> int:
         """The first version: nothing is downloaded or transcribed."""
         columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.table.read().schema[1:]]
-        return self.table.upsert(episodes.select("id", *columns))
+        return self.table.upsert(episodes.select("id").distinct().select("id", *columns))
 
     def fold(self, downloads: DataFrame, transcripts: DataFrame) -> int:
         """Take in new rows of both logs; rows of unknown episodes change nothing."""

@@ -145,7 +145,7 @@ def fill_store(
     """
     present = objects.unionByName(store_listing_of(spark, ws))
     outcomes = download_missing(spark, index, present, ws, downloads_log, fetcher).select("id", "downloaded")
-    stored = fetch.read_back(outcomes.where("downloaded"), ws.store)
+    stored = fetch.read_back(outcomes.where("downloaded").select("id").distinct(), ws.store)
     return outcomes.join(stored, "id", "left").select("id", "downloaded", "length", "sha256")
 
 
