@@ -1,10 +1,10 @@
-"""Audio operators: decode, frame energies, loudness, fixed chunks and silence splitting.
+"""Audio operators: decode, loudness, fixed chunks and silence splitting.
 
-Python runs per file only to decode and to sum squared samples per 10 ms
-frame, in Arrow batches.  Loudness, the sliding quiet windows, the
-gaps-and-islands segmentation, padding and chunk slicing are Spark
-expressions and windows over the frame table, so a long episode is spread
-over rows instead of being held by one Python call.
+Python decodes each file once, a minute at a time, and adds up the squares of
+its samples.  The running sums at every 10 ms stay in one array beside the file,
+so loudness, silences, padding and the cutting of pieces are Spark expressions
+over a single row: nothing is shuffled, and no file needs more memory than its
+own content and, where it is asked for, its PCM.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podsift.operators.codecs import DecodeError, decode_audio, external_mp3_decoder
+from podsift.operators.codecs import DecodeError, audio_blocks, external_mp3_decoder
 from podsift.operators.partitioning import spread
 
 BYTES_PER_MS = 32  # mono 16 kHz 16-bit
@@ -27,101 +27,87 @@ MIN_SILENCE_MS = 500
 SILENCE_DB = 14.0
 KEEP_SILENCE_MS = 500
 
-DECODED_SCHEMA = "path string, pcm binary, duration_ms bigint, error string"
-FRAMES_SCHEMA = "path string, frame_no bigint, n_samples int, sum_sq bigint"
 
+def _running_energies(blocks: list[np.ndarray]) -> np.ndarray:
+    """Sums of squared samples up to every frame's start, and up to the end."""
+    return np.concatenate([[0], *blocks]).cumsum(dtype=np.int64)
+
+
+def _frame_energies(samples: np.ndarray) -> np.ndarray:
+    padded = np.zeros(-(-samples.size // FRAME_SAMPLES) * FRAME_SAMPLES, dtype=np.int64)
+    padded[: samples.size] = samples
+    frames = padded.reshape(-1, FRAME_SAMPLES)
+    return np.einsum("ij,ij->i", frames, frames)
 
-def _decode_batches(key: str, mp3: Callable | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    out_schema = pa.schema(
-        [(key, pa.string()), ("pcm", pa.binary()), ("duration_ms", pa.int64()), ("error", pa.string())]
-    )
 
+def _decode_batches(
+    key: str, mp3: Callable | None, pcm: bool, energies: bool
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = mp3 if mp3 is not None else external_mp3_decoder()
         for batch in batches:
-            keys = batch.column(key).to_pylist()
             contents = batch.column("content")
-            for i, k in enumerate(keys):
-                data = contents[i].as_py()
+            for i, name in enumerate(batch.column(key).to_pylist()):
+                n_samples, sound, squares, error = 0, bytearray(), [], None
                 try:
-                    pcm, duration = decode_audio(data, decoder)
-                    row = ([k], [pcm], [duration], [None])
+                    for block in audio_blocks(contents[i].as_buffer(), decoder):
+                        n_samples += block.size
+                        if pcm:
+                            sound += block.data
+                        if energies:
+                            squares.append(_frame_energies(block))
                 except DecodeError as exc:
-                    row = ([k], [None], [None], [str(exc) or "undecodable"])
+                    error = str(exc) or "undecodable"
+                row = {key: pa.array([name], pa.string())}
+                if pcm:
+                    row["pcm"] = pa.array([None if error else sound], pa.binary())
+                row["duration_ms"] = pa.array([None if error else n_samples // 16], pa.int64())
+                row["error"] = pa.array([error], pa.string())
+                if energies:
+                    row["n_samples"] = pa.array([None if error else n_samples], pa.int64())
+                    row["energies"] = pa.array([None if error else _running_energies(squares)], pa.list_(pa.int64()))
                 # One file per output batch keeps memory to one decoded file.
-                yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(row, out_schema)], schema=out_schema)
+                yield pa.RecordBatch.from_pydict(row)
 
     return run
 
 
+def _decoded(files: DataFrame, key: str, mp3_decoder: Callable | None, pcm: bool, energies: bool) -> DataFrame:
+    columns = [f"`{key}` string", *(["pcm binary"] if pcm else []), "duration_ms bigint", "error string"]
+    columns += ["n_samples bigint", "energies array<bigint>"] if energies else []
+    run = _decode_batches(key, mp3_decoder, pcm, energies)
+    return spread(files.select(key, "content")).mapInArrow(run, ", ".join(columns))
+
+
 def normalize_audio(files: DataFrame, key: str = "path", mp3_decoder: Callable | None = None) -> DataFrame:
     """(key, pcm, duration_ms, error): each file as mono 16 kHz 16-bit PCM.
 
     Undecodable content (random bytes, a tag followed by garbage, empty
     content) gives an error row; the job does not fail.
     """
-    schema = DECODED_SCHEMA.replace("path", key, 1)
-    return spread(files.select(key, "content")).mapInArrow(_decode_batches(key, mp3_decoder), schema)
-
-
-def _frame_batches(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    out_schema = pa.schema(
-        [(key, pa.string()), ("frame_no", pa.int64()), ("n_samples", pa.int32()), ("sum_sq", pa.int64())]
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key).to_pylist()
-            pcms = batch.column("pcm")
-            for i, k in enumerate(keys):
-                raw = pcms[i].as_py() or b""
-                s = np.frombuffer(raw[: len(raw) - len(raw) % 2], dtype="<i2").astype(np.int64)
-                if s.size == 0:
-                    # Empty audio keeps one frame of no samples, so it keeps a row.
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([k], pa.string()), pa.array([0], pa.int64()), pa.array([0], pa.int32()),
-                         pa.array([0], pa.int64())],
-                        schema=out_schema,
-                    )
-                    continue
-                n_frames = -(-s.size // FRAME_SAMPLES)
-                padded = np.zeros(n_frames * FRAME_SAMPLES, dtype=np.int64)
-                padded[: s.size] = s
-                sum_sq = (padded.reshape(n_frames, FRAME_SAMPLES) ** 2).sum(axis=1)
-                n = np.full(n_frames, FRAME_SAMPLES, dtype=np.int32)
-                n[-1] = s.size - (n_frames - 1) * FRAME_SAMPLES
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k] * n_frames, pa.string()), pa.array(np.arange(n_frames, dtype=np.int64)),
-                     pa.array(n), pa.array(sum_sq)],
-                    schema=out_schema,
-                )
-
-    return run
+    return _decoded(files, key, mp3_decoder, pcm=True, energies=False)
 
 
-def audio_frames(decoded: DataFrame, key: str = "path") -> DataFrame:
-    """(key, frame_no, n_samples, sum_sq) per 10 ms frame of decoded PCM.
+def measure_audio(
+    files: DataFrame, key: str = "path", mp3_decoder: Callable | None = None, keep_pcm: bool = False
+) -> DataFrame:
+    """(key, duration_ms, error, n_samples, energies): what loudness and the silence split need.
 
-    Empty audio gives a single frame with no samples.
+    ``energies`` holds the sum of squared samples before each 10 ms frame and,
+    last, that of the whole file: 3 MB an hour.  ``keep_pcm`` adds the PCM of
+    the same pass, for cutting pieces.
     """
-    schema = FRAMES_SCHEMA.replace("path", key, 1)
-    ok = decoded.where(F.col("error").isNull()).select(key, "pcm")
-    return ok.mapInArrow(_frame_batches(key), schema)
+    return _decoded(files, key, mp3_decoder, pcm=keep_pcm, energies=True)
 
 
 def _dbfs(mean_sq: Column) -> Column:
     return F.when(mean_sq > 0, F.lit(10.0) * F.log10(mean_sq / F.lit(32768.0 ** 2)))
 
 
-def loudness_from_frames(frames: DataFrame, key: str = "path") -> DataFrame:
-    """(key, dbfs): NULL for empty or all-zero audio."""
-    mean_sq = F.try_divide(F.sum("sum_sq").cast("double"), F.sum("n_samples"))
-    return frames.groupBy(key).agg(_dbfs(mean_sq).alias("dbfs"))
-
-
-def audio_loudness(decoded: DataFrame, key: str = "path") -> DataFrame:
+def audio_loudness(measured: DataFrame, key: str = "path") -> DataFrame:
     """(key, dbfs) of every decoded file; empty or all-zero audio gives NULL."""
-    return loudness_from_frames(audio_frames(decoded, key), key)
+    mean_sq = F.try_divide(F.element_at("energies", -1).cast("double"), F.col("n_samples"))
+    return measured.where(F.col("error").isNull()).select(key, _dbfs(mean_sq).alias("dbfs"))
 
 
 def fixed_chunks(decoded: DataFrame, sec: int = 30, key: str = "path") -> DataFrame:
@@ -147,105 +133,79 @@ def fixed_chunks(decoded: DataFrame, sec: int = 30, key: str = "path") -> DataFr
     )
 
 
-def silence_segments(decoded: DataFrame, key: str = "path") -> DataFrame:
-    """Segments between silences, padded: (key, chunk_no, start_ms, end_ms)."""
-    return segments_from_frames(audio_frames(decoded, key), key)
+def _sounding_runs(measured: DataFrame) -> DataFrame:
+    """``measured`` with ``runs``: the (s, e) milliseconds between silences, in time order.
 
+    A window of 50 frames (500 ms) is quiet when its mean square is at most the
+    file's mean square times 10^(-1.4) (14 dB down), and makes its frames silent.
+    Sound is therefore what lies between the end of one quiet window and the
+    start of the next, if that is later.
+    """
+    window = MIN_SILENCE_MS // FRAME_MS
+    ratio = 10.0 ** (-SILENCE_DB / 10.0)
+    energies, n_samples = F.col("energies"), F.col("n_samples")
+    n_frames = F.size(energies) - 1
+
+    def quiet(first: Column) -> Column:
+        energy = F.get(energies, first + window) - F.get(energies, first)
+        samples = F.least((first + window) * FRAME_SAMPLES, n_samples) - first * FRAME_SAMPLES
+        # Products instead of quotients keep the comparison repeatable.
+        return energy.cast("double") * n_samples <= F.lit(ratio) * F.col("total").cast("double") * samples
+
+    starts = F.when(n_frames >= window, F.filter(F.sequence(F.lit(0), n_frames - window), quiet))
+    with_quiet = measured.withColumn("total", F.element_at(energies, -1)).withColumn(
+        "quiet", F.coalesce(starts, F.array().cast("array<int>"))
+    )
+    between = F.arrays_zip(
+        F.concat(F.array(F.lit(0)), F.transform("quiet", lambda q: q + window)).alias("s"),
+        F.concat("quiet", F.array(n_frames)).alias("e"),
+    )
+    runs = F.transform(
+        F.filter(between, lambda gap: gap["e"] > gap["s"]),
+        lambda gap: F.struct(
+            (gap["s"].cast("long") * FRAME_MS).alias("s"),
+            F.least(gap["e"].cast("long") * FRAME_MS, F.col("duration_ms")).alias("e"),
+        ),
+    )
+    return with_quiet.where(F.col("error").isNull() & (F.col("total") > 0)).withColumn("runs", runs)
 
-def segments_from_frames(frames: DataFrame, key: str = "path") -> DataFrame:
-    """Silence split of 10 ms frames into padded segments.
 
-    A run of 50 frames (500 ms) is quiet when its mean square is at most the
-    file's mean square times 10^(-1.4) (14 dB down); a frame is silent when a
-    quiet run covers it.  Runs of non-silent frames are segments, padded by
-    500 ms and clipped to the file; neighbours whose padding would overlap
-    meet at the midpoint of their gap.  Audio under 500 ms has no full run,
-    so it is one segment; all-zero or empty audio has none.
+def with_segments(measured: DataFrame) -> DataFrame:
+    """``measured`` with ``segments``, an array of (chunk_no, start_ms, end_ms), for files that have any.
 
-    Every window here is partitioned by the file, so the frames are shuffled
-    once and each later step reuses that partitioning.
+    What lies between silences is padded by 500 ms and clipped to the file;
+    neighbours whose padding would overlap meet at the midpoint of their gap.
+    Audio under 500 ms has no quiet window, so it is one segment; all-zero or
+    empty audio has none.
     """
-    win = MIN_SILENCE_MS // FRAME_MS
-    ratio = 10.0 ** (-SILENCE_DB / 10.0)
     pad = KEEP_SILENCE_MS
-    by_file = Window.partitionBy(key).orderBy("frame_no")
-    whole = Window.partitionBy(key)
-    ahead = by_file.rowsBetween(0, win - 1)
-    behind = by_file.rowsBetween(-(win - 1), 0)
-    f = frames.withColumns(
-        {
-            "_tsq": F.sum("sum_sq").over(whole),
-            "_tn": F.sum("n_samples").over(whole),
-            "_wsum": F.sum("sum_sq").over(ahead),
-            "_wn": F.sum("n_samples").over(ahead),
-            "_wlen": F.count(F.lit(1)).over(ahead),
-        }
-    )
-    # Integer arithmetic on both sides keeps the threshold test repeatable:
-    # wsum / wn <= ratio * tsq / tn.
-    quiet = (F.col("_wlen") == win) & (
-        F.col("_wsum").cast("double") * F.col("_tn") <= F.lit(ratio) * F.col("_tsq").cast("double") * F.col("_wn")
-    )
-    f = f.withColumn("_quiet", quiet.cast("int")).withColumn("_silent", F.max("_quiet").over(behind) == 1)
-    sound = f.where(~F.col("_silent") & (F.col("_tsq") > 0))
-    runs = (
-        sound.withColumn("_run", F.col("frame_no") - F.row_number().over(by_file))
-        .groupBy(key, "_run")
-        .agg(
-            F.min("frame_no").alias("f0"),
-            F.max("frame_no").alias("f1"),
-            F.first("_tn").alias("_tn"),
+
+    def padded(run: Column, i: Column) -> Column:
+        # Before the first run there is none to look up.
+        before = F.when(i > 0, F.get("runs", i - 1)["e"])
+        after = F.get("runs", i + 1)["s"]
+        start = F.when(before + pad > run["s"] - pad, F.floor((before + run["s"]) / 2))
+        end = F.when(run["e"] + pad > after - pad, F.floor((run["e"] + after) / 2))
+        return F.struct(
+            i.alias("chunk_no"),
+            F.coalesce(start, F.greatest(run["s"] - pad, F.lit(0))).cast("long").alias("start_ms"),
+            F.coalesce(end, F.least(run["e"] + pad, F.col("duration_ms"))).cast("long").alias("end_ms"),
         )
-    )
-    # Frame f spans [10 f, 10 f + 10) ms; the file ends at its sample count / 16.
-    duration = (F.col("_tn") / F.lit(16)).cast("long")
-    raw = runs.select(
-        key,
-        (F.col("f0") * FRAME_MS).alias("s"),
-        F.least(F.col("f1") * FRAME_MS + FRAME_MS, duration).alias("e"),
-        duration.alias("duration_ms"),
-    )
-    order = Window.partitionBy(key).orderBy("s")
-    prev_e = F.lag("e").over(order)
-    next_s = F.lead("s").over(order)
-    start = F.when(
-        prev_e.isNotNull() & (prev_e + pad > F.col("s") - pad), F.floor((prev_e + F.col("s")) / 2)
-    ).otherwise(F.greatest(F.col("s") - pad, F.lit(0)))
-    end = F.when(
-        next_s.isNotNull() & (F.col("e") + pad > next_s - pad), F.floor((F.col("e") + next_s) / 2)
-    ).otherwise(F.least(F.col("e") + pad, F.col("duration_ms")))
-    return raw.select(
-        key,
-        (F.row_number().over(order) - 1).cast("int").alias("chunk_no"),
-        start.cast("long").alias("start_ms"),
-        end.cast("long").alias("end_ms"),
-    )
+
+    return _sounding_runs(measured).withColumn("segments", F.transform("runs", padded))
+
+
+def silence_segments(measured: DataFrame, key: str = "path") -> DataFrame:
+    """Segments between silences, padded: (key, chunk_no, start_ms, end_ms)."""
+    return with_segments(measured).select(key, F.inline("segments"))
 
 
-def segment_audio(decoded: DataFrame, segments: DataFrame, key: str = "path") -> DataFrame:
-    """(key, chunk_no, start_ms, end_ms, pcm): each segment's PCM cut from its file.
+def segment_audio(measured: DataFrame, key: str = "path") -> DataFrame:
+    """(key, chunk_no, start_ms, end_ms, pcm): each segment's PCM, cut from the file in its own row.
 
-    The bounds of one file are collected into one array (one entry per
-    segment), joined to the file once and exploded, so the file's bytes are
-    never copied onto every frame or segment row before slicing.
+    Needs the PCM that ``measure_audio`` keeps on request.
     """
-    bounds = segments.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("chunk_no", "start_ms", "end_ms"))).alias("b")
-    )
-    # Bounds are small (one row per file); broadcasting them, after a size
-    # check, keeps the PCM where it is instead of shuffling it to the bounds.
-    joined = decoded.where(F.col("error").isNull()).select(key, "pcm").join(bounds, key)
-    pieces = F.transform(
-        "b",
-        lambda s: F.struct(
-            s["chunk_no"].alias("chunk_no"),
-            s["start_ms"].alias("start_ms"),
-            s["end_ms"].alias("end_ms"),
-            F.substring(
-                "pcm",
-                (s["start_ms"] * BYTES_PER_MS + 1).cast("int"),
-                ((s["end_ms"] - s["start_ms"]) * BYTES_PER_MS).cast("int"),
-            ).alias("pcm"),
-        ),
-    )
-    return joined.select(key, F.explode(pieces).alias("s")).select(key, "s.*")
+    length = (F.col("end_ms") - F.col("start_ms")) * BYTES_PER_MS
+    pieces = with_segments(measured).select(key, "pcm", F.inline("segments"))
+    cut = F.substring("pcm", (F.col("start_ms") * BYTES_PER_MS + 1).cast("int"), length.cast("int"))
+    return pieces.select(key, "chunk_no", "start_ms", "end_ms", cut.alias("pcm"))

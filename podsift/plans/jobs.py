@@ -210,16 +210,14 @@ def transcribe_backlog_into(
     run_id = _next_run_id(transcripts_log)
     loaded = store.load_audio_by_key(index, audio_files)
     decoded_path = scratch_dir(spark, "decoded-backlog")
-    failed_load = loaded.where(F.col("error").isNotNull()).select(
-        "id", F.lit(None).cast("binary").alias("pcm"), F.lit(None).cast("long").alias("duration_ms"), "error"
-    )
-    audio.normalize_audio(loaded.where(F.col("error").isNull()).select("id", "content"), key="id").unionByName(
-        failed_load
+    failed_load = loaded.where(F.col("error").isNotNull()).select("id", "error")
+    found = loaded.where(F.col("error").isNull()).select("id", "content")
+    audio.measure_audio(found, key="id", keep_pcm=True).unionByName(
+        failed_load, allowMissingColumns=True
     ).write.parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
-    segments = audio.silence_segments(decoded, key="id")
     pieces_path = scratch_dir(spark, "segments")
-    audio.segment_audio(decoded, segments, key="id").write.parquet(pieces_path)
+    audio.segment_audio(decoded, key="id").write.parquet(pieces_path)
     pieces = spark.read.parquet(pieces_path)
     n = pieces.count()
     texts = recognize.recognize_chunks(

@@ -37,7 +37,7 @@ def normalize_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audio_loudness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loudness in dBFS of every decodable file."""
-    return audio.audio_loudness(audio.normalize_audio(_files(spark, tables_dir)))
+    return audio.audio_loudness(audio.measure_audio(_files(spark, tables_dir)))
 
 
 def fixed_chunks(spark: SparkSession, tables_dir: str, sec: int = 30) -> DataFrame:
@@ -47,7 +47,7 @@ def fixed_chunks(spark: SparkSession, tables_dir: str, sec: int = 30) -> DataFra
 
 def silence_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable file split on silence."""
-    return audio.silence_segments(audio.normalize_audio(_files(spark, tables_dir)))
+    return audio.silence_segments(audio.measure_audio(_files(spark, tables_dir)))
 
 
 def scan_audio_files(spark: SparkSession, tables_dir: str) -> DataFrame:

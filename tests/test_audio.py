@@ -49,18 +49,18 @@ def test_decoding(spark):
 
 def test_loudness_and_silence_split(spark):
     rows = [("golden", wav(GOLDEN)), ("zero", wav(silence(1000))), ("short", wav(tone(300)))]
-    decoded = audio.normalize_audio(files(spark, rows))
-    loud = {r.path: r.dbfs for r in audio.audio_loudness(decoded).collect()}
+    measured = audio.measure_audio(files(spark, rows), keep_pcm=True)
+    loud = {r.path: r.dbfs for r in audio.audio_loudness(measured).collect()}
     assert abs(loud["golden"] - (-14.615)) < 1e-3
     assert loud["zero"] is None
-    segs = sorted((r.path, r.chunk_no, r.start_ms, r.end_ms) for r in audio.silence_segments(decoded).collect())
+    segs = sorted((r.path, r.chunk_no, r.start_ms, r.end_ms) for r in audio.silence_segments(measured).collect())
     assert segs == [
         ("golden", 0, 0, 1490),
         ("golden", 1, 2510, 4300),
         ("golden", 2, 4300, 6900),
         ("short", 0, 0, 300),
     ]
-    pieces = audio.segment_audio(decoded, audio.silence_segments(decoded)).where("path = 'golden'").collect()
+    pieces = audio.segment_audio(measured).where("path = 'golden'").collect()
     assert sorted((r.chunk_no, len(r.pcm)) for r in pieces) == [(0, 1490 * 32), (1, 1790 * 32), (2, 2600 * 32)]
 
 
@@ -80,3 +80,63 @@ def test_wav_widths():
         "<IHHIIHH", 16, 1, 1, 8000, 8000, 1, 8) + b"data" + struct.pack("<I", 4) + bytes([128, 255, 0, 128])
     pcm, duration = codecs.decode_audio(eight)
     assert duration == 0 and pcm == b""
+
+
+def plain_segments(samples):
+    """The silence split as defined, frame by frame."""
+    frames = [samples[i:i + 160].astype(np.int64) for i in range(0, len(samples), 160)]
+    total = (samples.astype(np.int64) ** 2).sum()
+    if total == 0:
+        return []
+    silent = [False] * len(frames)
+    for i in range(len(frames) - 49):
+        window = np.concatenate(frames[i:i + 50])
+        if (window ** 2).mean() <= total / len(samples) * 10 ** -1.4:
+            silent[i:i + 50] = [True] * 50
+    duration = len(samples) // 16
+    runs = []
+    for i, quiet in enumerate(silent):
+        if not quiet and (i == 0 or silent[i - 1]):
+            runs.append([i * 10, 0])
+        if not quiet:
+            runs[-1][1] = min(i * 10 + 10, duration)
+    out = []
+    for i, (s, e) in enumerate(runs):
+        start, end = max(s - 500, 0), min(e + 500, duration)
+        if i > 0 and runs[i - 1][1] + 500 > s - 500:
+            start = (runs[i - 1][1] + s) // 2
+        if i + 1 < len(runs) and e + 500 > runs[i + 1][0] - 500:
+            end = (e + runs[i + 1][0]) // 2
+        out.append((i, start, end))
+    return out
+
+
+def test_split_equals_the_plain_version(spark):
+    rng = np.random.default_rng(5)
+    sounds = {}
+    for n in range(12):
+        parts = [rng.normal(0, rng.choice([3, 900, 6000]), rng.integers(1, 30_000)) for _ in range(rng.integers(1, 9))]
+        sounds[f"s{n}"] = np.concatenate(parts).astype("<i2")
+    sounds |= {"none": np.array([], "<i2"), "zero": np.zeros(20_000, "<i2"), "one": np.array([7], "<i2")}
+    measured = audio.measure_audio(files(spark, [(k, wav(v)) for k, v in sounds.items()]))
+    got = sorted(tuple(r) for r in audio.silence_segments(measured).collect())
+    assert got == sorted((k, *s) for k, v in sounds.items() for s in plain_segments(v))
+    loud = {r.path: r.dbfs for r in audio.audio_loudness(measured).collect()}
+    assert loud.keys() == sounds.keys() and loud["none"] is None
+    for name in ("s0", "s5"):
+        assert abs(loud[name] - 10 * np.log10((sounds[name].astype(float) ** 2).mean() / 32768**2)) < 1e-9
+
+
+def test_silence_split_shuffles_nothing(spark):
+    plan = audio.silence_segments(audio.measure_audio(files(spark, [("a", wav(GOLDEN))])))
+    assert "hashpartitioning" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_blocks_equal_one_piece(monkeypatch):
+    rng = np.random.default_rng(6)
+    stereo = wav(rng.integers(-9000, 9000, 2 * 44_100), 44_100, 2)
+    whole, duration = codecs.decode_audio(stereo)
+    assert duration == 1000
+    monkeypatch.setattr(codecs, "BLOCK_SAMPLES", 480)
+    assert len(list(codecs.audio_blocks(stereo))) == 34
+    assert codecs.decode_audio(stereo) == (whole, duration)
