@@ -27,8 +27,8 @@ B = 0.75
 SCORE_DECIMALS = 6
 
 
-def corpus(episodes: DataFrame, cluster_by_id: bool = False) -> DataFrame:
-    """(id, toks): episodes whose transcript has at least one token.
+def corpus(episodes: DataFrame, cluster_by_id: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, *keep, toks): episodes whose transcript has at least one token.
 
     With ``cluster_by_id`` the transcripts are hash-partitioned by id before
     tokenising, so later per-document work needs no further shuffle;
@@ -38,10 +38,10 @@ def corpus(episodes: DataFrame, cluster_by_id: bool = False) -> DataFrame:
     # A cheap existence test filters first, so the full tokenisation runs once
     # per kept row instead of once in the filter and again in the projection.
     docs = episodes.where(has_transcript("transcription") & text.rlike(r"[\p{L}\p{N}]")).select(
-        "id", text.alias("text")
+        "id", *keep, text.alias("text")
     )
     docs = cluster(docs, "id") if cluster_by_id else spread(docs)
-    return docs.select("id", tokens("text").alias("toks"))
+    return docs.select("id", *keep, tokens("text").alias("toks"))
 
 
 def term_postings(episodes: DataFrame) -> DataFrame:

@@ -20,11 +20,6 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def _feed_corpus(episodes: DataFrame) -> DataFrame:
-    feeds = episodes.select("id", "feed")
-    return corpus(episodes.select("id", "transcription")).join(feeds, "id")
-
-
 def approx_top_terms(episodes: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` terms found in the most transcripts, with their document counts.
 
@@ -39,7 +34,7 @@ def approx_top_terms(episodes: DataFrame, k: int = 100) -> DataFrame:
 
 def approx_distinct_terms_per_feed(episodes: DataFrame) -> DataFrame:
     """Per feed: corpus transcripts, exact, and distinct terms, estimated."""
-    docs = _feed_corpus(episodes).select("feed", F.posexplode(F.array_distinct("toks")).alias("pos", "term"))
+    docs = corpus(episodes, keep=("feed",)).select("feed", F.posexplode(F.array_distinct("toks")).alias("pos", "term"))
     return docs.groupBy("feed").agg(
         F.count_if(F.col("pos") == 0).alias("n_docs"),
         F.approx_count_distinct("term", DISTINCT_RSD).cast("double").alias("distinct_terms"),
@@ -48,7 +43,7 @@ def approx_distinct_terms_per_feed(episodes: DataFrame) -> DataFrame:
 
 def approx_transcript_length_quantiles(episodes: DataFrame) -> DataFrame:
     """Per feed: transcripts and the estimated median and 90th percentile length."""
-    docs = _feed_corpus(episodes).select("feed", F.size("toks").alias("dl"))
+    docs = corpus(episodes, keep=("feed",)).select("feed", F.size("toks").alias("dl"))
     return docs.groupBy("feed").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("dl", 0.5, QUANTILE_ACCURACY).cast("double").alias("p50"),
