@@ -19,9 +19,11 @@ from podsift.operators.catalogue_state import CatalogueState
 from podsift.operators.recognize import RecognizerFactory
 from podsift.session import scratch_dir, ship_package, use_utc
 from podsift.sources import sinks, store
+from podsift.sources.versions import VersionedFolder
 from podsift.tables import EPISODE_COLUMNS, SCHEMAS, read_table
 
 FILE_TRANSCRIPTS = "path string, transcriptions string"
+INGESTED_POLLS = "poll_id bigint, feed string, fetched_at timestamp, reason string"
 TRANSCRIPT_LOG = SCHEMAS["transcripts"]
 DOWNLOAD_LOG = SCHEMAS["downloads"]
 # Rows of costly audio work per task when work is spread over tasks.
@@ -34,19 +36,15 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.episodes_added = f"{self.root}/episodes_added"
         self.downloads = f"{self.root}/downloads"
         self.transcripts = f"{self.root}/transcripts"
-        self.rejected = f"{self.root}/rejected_feeds"
+        self.ingested = VersionedFolder(spark, f"{self.root}/ingested")
         self.echo = f"{self.root}/feed_events"
-        self.polls_ingested = f"{self.root}/polls_ingested"
         self.file_transcripts = f"{self.root}/file_transcripts"
         self.store = f"{self.root}/store"
         for path, schema in [
-            (self.episodes_added, SCHEMAS["episodes"]),
             (self.downloads, DOWNLOAD_LOG),
             (self.transcripts, TRANSCRIPT_LOG),
-            (self.polls_ingested, "poll_id bigint"),
             (self.file_transcripts, FILE_TRANSCRIPTS),
         ]:
             spark.createDataFrame([], schema).write.mode("append").parquet(path)
@@ -54,6 +52,14 @@ class Workspace:
     def read(self, path: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
+    def episodes_added(self) -> DataFrame:
+        """The episodes that all ingest runs added to the index."""
+        return self.ingested.read_all("episodes", SCHEMAS["episodes"])
+
+    def polls(self) -> DataFrame:
+        """Every ingested poll, with the reason if it was rejected."""
+        return self.ingested.read_all("polls", INGESTED_POLLS)
+
 
 def _next_run_id(*logs: DataFrame) -> int:
     best = 0
@@ -66,24 +72,24 @@ def _next_run_id(*logs: DataFrame) -> int:
 # --- ingest --------------------------------------------------------------------------------
 
 def ingest_feeds_into(polls: DataFrame, index: DataFrame, ws: Workspace) -> DataFrame:
-    """Append unseen episodes from landed polls; quarantine and echo as it goes.
+    """Add unseen episodes from landed polls; returns the rows this run added.
 
-    Returns the rows appended by this run.  A rerun on the same polls appends
-    nothing: the additions are part of the index it checks against, and polls
-    that were quarantined and echoed are known by their ids.
+    A run parses each poll that no earlier run took in once.  The polls with their
+    reject reasons, the new episodes and the JSON echo of all items are published
+    together, so a run that fails leaves nothing behind and is repeated whole, and a
+    rerun on the same polls adds nothing.
     """
-    polls = polls.select("poll_id", "feed", "fetched_at", "status", "body")
-    known = index.select("id").unionByName(ws.read(ws.episodes_added, SCHEMAS["episodes"]).select("id"))
-    new = catalog.insert_new_episodes(feeds.feed_items(polls), known)
-    marker = scratch_dir(ws.spark, "ingest-run")
-    new.write.mode("overwrite").parquet(marker)
-    added = ws.spark.read.schema(SCHEMAS["episodes"]).parquet(marker)
-    sinks.append_table(added, ws.episodes_added)
-    unseen = polls.join(ws.read(ws.polls_ingested, "poll_id bigint"), "poll_id", "left_anti")
-    sinks.append_table(feeds.rejected_feeds(unseen), ws.rejected)
-    sinks.echo_events(feeds.feed_item_events(unseen), ws.echo)
-    sinks.append_table(unseen.select("poll_id"), ws.polls_ingested)
-    return added
+    runs = ws.ingested
+    folder = runs.new_folder()
+    unseen = polls.join(ws.polls().select("poll_id"), "poll_id", "left_anti")
+    parsed = feeds.parsed_polls(unseen)
+    runs.write(folder, "polls", parsed)
+    items = feeds.items_of(runs.read_from(folder, "polls", parsed.schema))
+    known = index.select("id").unionByName(ws.episodes_added().select("id"))
+    runs.write(folder, "episodes", catalog.insert_new_episodes(items, known))
+    sinks.echo_events(items, f"{runs.root}/{folder}/echo")
+    runs.publish(folder)
+    return runs.read_from(folder, "episodes", SCHEMAS["episodes"])
 
 
 def current_episode_view(index: DataFrame, downloads: DataFrame, transcripts: DataFrame) -> DataFrame:
@@ -266,7 +272,7 @@ def catch_up_run(
     base_transcripts = read_table(spark, tables_dir, "transcripts")
     downloads_log = base_downloads.unionByName(ws.read(ws.downloads, DOWNLOAD_LOG))
     transcripts_log = base_transcripts.unionByName(ws.read(ws.transcripts, TRANSCRIPT_LOG))
-    index = read_table(spark, tables_dir, "episodes").unionByName(ws.read(ws.episodes_added, SCHEMAS["episodes"]))
+    index = read_table(spark, tables_dir, "episodes").unionByName(ws.episodes_added())
     objects = read_table(spark, tables_dir, "stored_objects").unionByName(store_listing_of(spark, ws))
     run_id = _next_run_id(downloads_log)
     known = catalog.current_episodes(index, downloads_log, transcripts_log)

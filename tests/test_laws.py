@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from podsift.plans import jobs, reports
@@ -33,16 +34,24 @@ def test_pending_downloads_ignore_the_flag(spark, sf001):
     assert not pending & stored
 
 
-def test_a_second_ingest_changes_nothing(spark, sf0001, tmp_path):
+def test_ingest_happens_whole_and_once(spark, sf0001, tmp_path, monkeypatch):
     ws = jobs.Workspace(spark, str(tmp_path))
     polls, index = (read_table(spark, sf0001, name) for name in ("feed_bodies", "episodes"))
 
     def written():
-        tables = [spark.read.parquet(ws.episodes_added), spark.read.parquet(ws.rejected), spark.read.text(ws.echo)]
-        return [table.count() for table in tables]
-
-    added = jobs.ingest_feeds_into(polls, index, ws).count()
+        echoes = [f"{ws.ingested.root}/{folder}/echo" for folder in ws.ingested.published().values()]
+        echoed = spark.read.text(echoes).count() if echoes else 0
+        return [ws.episodes_added().count(), ws.polls().where("reason IS NOT NULL").count(), echoed]
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ws.ingested, "publish", lambda folder: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.ingest_feeds_into(polls, index, ws)
+    assert written() == [0, 0, 0]
+    half = polls.where("poll_id % 2 = 0")
+    added = jobs.ingest_feeds_into(half, index, ws).count() + jobs.ingest_feeds_into(polls, index, ws).count()
     before = written()
-    assert before[0] == added > 0 and before[2] == reports.feeds.feed_item_events(polls).count()
+    assert before == [added, reports.feeds.rejected_feeds(polls).count(), reports.feeds.feed_item_events(polls).count()]
+    assert added == reports.new_episodes(spark, sf0001).count() > 0
     assert jobs.ingest_feeds_into(polls, index, ws).count() == 0
     assert written() == before
