@@ -34,19 +34,20 @@ def ingest_batch(
     rejected_path: str,
     echo_path: str,
 ) -> None:
-    """Ingest one micro-batch of landed polls."""
-    polls = polls.persist()
+    """Ingest one micro-batch of landed polls, each body parsed once for all three outputs."""
+    parsed = feeds.parsed_polls(polls).persist()
     try:
-        items = feeds.feed_items(polls)
+        items = feeds.items_of(parsed)
         known = index.select("id").unionByName(_appended(spark, out_path, batch_id))
         new = catalog.insert_new_episodes(items, known)
         new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{out_path}/batch_id={batch_id}"
         )
-        feeds.rejected_feeds(polls).write.mode("overwrite").parquet(f"{rejected_path}/batch_id={batch_id}")
-        echo_events(feeds.feed_item_events(polls), f"{echo_path}/batch_id={batch_id}", mode="overwrite")
+        rejected = parsed.where(F.col("reason").isNotNull()).drop("items")
+        rejected.write.mode("overwrite").parquet(f"{rejected_path}/batch_id={batch_id}")
+        echo_events(items, f"{echo_path}/batch_id={batch_id}", mode="overwrite")
     finally:
-        polls.unpersist()
+        parsed.unpersist()
 
 
 def ingest_stream(
