@@ -27,6 +27,8 @@ WIDESPREAD = 0.4
 # Each step scans the word counts and learns from another random share of the episodes.
 STEP_SHARE = 0.2
 STEPS = 20
+# The first steps change the topics most; later ones count for less and less.
+FIRST_STEPS, SLOWING = 2.0, 0.6
 # One episode in ten is kept from learning, to measure the model.
 HELD_OUT_PERCENT = 10
 TOP_WORDS = 10
@@ -41,8 +43,8 @@ class Topics:
 
     model: LDAModel
     vocabulary: list[str]
-    # Mean negative log likelihood a word of the episodes not learned from: lower is
-    # better.  None if no episode was held out.
+    # Upper bound of the mean negative log likelihood a word of the episodes not learned
+    # from: lower is better.  None if no episode was held out.
     held_out_loss: float | None
 
     def words(self, n: int = TOP_WORDS) -> dict[int, list[str]]:
@@ -57,7 +59,7 @@ def learn_topics(counted: DataFrame, vocabulary: list[str], topics: int = TOPICS
     known, unseen = counted.where(~held_out), counted.where(held_out)
     lda = LDA(
         k=topics, maxIter=STEPS, subsamplingRate=STEP_SHARE, seed=seed, optimizer="online", featuresCol="counts",
-        optimizeDocConcentration=True,
+        optimizeDocConcentration=True, learningOffset=FIRST_STEPS, learningDecay=SLOWING,
     )
     model = lda.fit(counted if known.isEmpty() else known)
     loss = None if unseen.isEmpty() else model.logPerplexity(unseen)

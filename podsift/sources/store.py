@@ -76,11 +76,9 @@ def load_audio_by_key(episodes: DataFrame, files: DataFrame, root: str = STORE_R
     pending = episodes.where(is_pending_transcription()).select(
         "id", F.concat(F.lit(root), F.col("id")).alias("path")
     )
-    # The stored bytes stay where they are: the pending keys are broadcast
-    # (after a size check) and matched against the store as it is read.
-    keys = pending
-    hits = files.select("path", "content").join(keys, "path", "inner")
-    found = pending.join(hits.select("path", "content"), "path", "left")
-    return found.select(
+    found = files.select("path", "content").join(pending, "path").select("id", "content")
+    # What is missing shows in the names alone, so the bytes take part in one join only.
+    missing = pending.join(files.select("path"), "path", "left_anti").select("id", F.lit(None).cast("binary").alias("content"))
+    return found.unionByName(missing).select(
         "id", "content", F.when(F.col("content").isNull(), F.lit("missing")).alias("error")
     )
