@@ -12,8 +12,9 @@ measures, which need no model trained on the corpus:
 
 What is ordinary differs between languages, so each language has its own band
 around its median, and documents without a language use their script's band.
-Medians come from all documents; a median needs few rows per task and no
-shuffle of texts, so one language may hold most of the corpus.
+Medians come from all documents.  They are few and are sent to the documents, so one
+language may hold most of the corpus; only where over ``FEW_BANDS`` values of ``lang``
+occur are the documents' measures, without texts, shuffled to them.
 
 Independent of the bands, a text fails the base rules if it has fewer than
 ``MIN_WORDS`` words or if more than half of its words lie in three-word windows
@@ -50,6 +51,9 @@ MORE_FALLBACK = 0.05
 # the square root of their number.
 FEW_DOCUMENTS_SLACK = 0.25
 
+# Medians sent to every task: at most this many, about 100 bytes each.
+FEW_BANDS = 100_000
+
 # Ranges of letters that tell scripts apart; anything else is "other".
 SCRIPTS = {
     "latin": "A-Za-zÀ-ɏ",
@@ -179,11 +183,13 @@ def judge_documents(docs: DataFrame, model_path: str, keep: list[str] = ["doc_id
         F.count(F.lit(1)).alias("documents"),
         *(F.percentile_approx(n, 0.5).alias(n) for n in ("chars_per_token", "fallback_share", "token_entropy")),
     )
-    languages = sound.where(F.col("lang").isNotNull()).groupBy("lang").agg(medians.alias("of_language"))
+    languages = sound.where(F.col("lang").isNotNull()).groupBy("lang").agg(medians.alias("of_language")).checkpoint()
     scripts = sound.groupBy("script").agg(medians.alias("of_script"))
+    if languages.count() <= FEW_BANDS:
+        languages = F.broadcast(languages)
     banded = (
         measured.join(languages, "lang", "left")
-        .join(scripts, "script", "left")
+        .join(F.broadcast(scripts), "script", "left")  # one row for each of SCRIPTS at most, and "other"
         .withColumn("band", F.coalesce("of_language", "of_script"))
     )
     made = [f.split()[0] for f in MEASURES.split(", ")]

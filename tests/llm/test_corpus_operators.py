@@ -25,7 +25,7 @@ from podsift.llm import (
     token_counts,
     toxicity,
 )
-from podsift.llm.common import DOCUMENTS
+from podsift.llm.common import DOCUMENTS, read_documents
 
 PIECES = [
     "the", "THE", "in", "ing", " ", "  ", "\n", "\t", "'s", "'r", "e", "'", "!", "!!", "==", "1", "23", "é", "é",
@@ -351,3 +351,14 @@ def test_documents_without_an_id_are_judged_and_merged_like_others(spark):
 )
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_verdicts_do_not_depend_on_how_medians_travel(spark, sf0001, monkeypatch):
+    docs = read_documents(spark, sf0001)
+
+    def verdicts():
+        return sorted((r.doc_id, r.base_failed, r.kept) for r in quality.judge_documents(docs, quality.default_model()).collect())
+
+    sent = verdicts()
+    monkeypatch.setattr(quality, "FEW_BANDS", 0)
+    assert len(sent) == docs.count() and verdicts() == sent
