@@ -112,7 +112,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     together = max(ORDERED_TOGETHER, -(-total // MOST_RANGES))
     cuts = [row.doc_id for row in placed.where(F.col("position") % together == 0).orderBy("position").collect()]
     limits = sorted(set(cuts[1:]) - {None, *cuts[:1]})
-    known = F.filter(F.split(F.lit(",".join(map(str, limits))), ","), lambda limit: limit != "").cast("array<bigint>")
+    # A constant that Spark works out once; every row looks up a few of its entries.
+    known = (F.split(F.lit(",".join(map(str, limits))), ",") if limits else F.array()).cast("array<bigint>")
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(limits).bit_length() or 1))))
 
     def further(at: Column, step: Column) -> Column:

@@ -191,6 +191,12 @@ def test_every_document_gets_its_successor(spark):
     assert {r.doc_id: r.next_text for r in rows} == {i: str((i + 1) % 1500) for i in range(1500)} and len(rows) == 1500
 
 
+def test_limits_of_id_ranges_are_worked_out_once(spark):
+    """Otherwise each document costs as much as there are ranges."""
+    plan = fingerprints.with_next_text(documents(spark, [str(i) for i in range(1500)]))._jdf.queryExecution()
+    assert "split(" in plan.analyzed().toString() and "split(" not in plan.optimizedPlan().toString()
+
+
 def test_successors_of_repeated_and_missing_ids(spark):
     texts = [(None, "b"), (None, "a"), (5, "y"), (5, "x"), (-7, None)]
     rows = fingerprints.with_next_text(corpus(spark, texts)).collect()
