@@ -21,6 +21,7 @@ from podsift.llm import (
     packing,
     personal_data,
     quality,
+    queries,
     repeats,
     token_counts,
     toxicity,
@@ -342,6 +343,15 @@ def test_documents_without_an_id_are_judged_and_merged_like_others(spark):
     assert single.count() == 3
 
 
+def test_each_kind_of_personal_data_has_its_own_count(spark, tmp_path):
+    """Addresses and numbers are made up for the test."""
+    texts = [(1, "a@b.example c@d.example 10.0.0.1"), (2, "call +1 (202) 555-0143"), (3, "4111 1111 1111 1111"), (4, None)]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.personal_data_spans(spark, str(tmp_path)).collect()
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows}
+    assert counts == {1: (2, 1, 0, 0), 2: (0, 0, 0, 1), 3: (0, 0, 1, 0), 4: (0, 0, 0, 0)}
+
+
 @pytest.mark.parametrize(
     "operator",
     [
