@@ -88,6 +88,18 @@ def single_query(spark: SparkSession, q: str | None) -> DataFrame:
     return spark.createDataFrame([(q,)], "q string").select(normalized_query("q").alias("query"))
 
 
+def single_query_matches(spark: SparkSession, episodes: DataFrame, q: str | None) -> DataFrame:
+    """(query, id, term, tf, dl, qtf, df) for every term of ``q`` found in a document.
+
+    One query's terms are few, so every task knows them and other words never leave it.
+    """
+    qterms = F.broadcast(query_terms(single_query(spark, q)))
+    exploded = corpus(episodes).select("id", F.size("toks").alias("dl"), F.explode("toks").alias("term"))
+    found = exploded.join(qterms, "term").groupBy("query", "id", "term", "dl", "qtf").agg(F.count(F.lit(1)).alias("tf"))
+    df = found.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return found.join(F.broadcast(df), "term")
+
+
 def doc_term_matches(episodes: DataFrame, qterms: DataFrame, cluster_by_id: bool = True) -> DataFrame:
     """(query, id, term, tf, dl, qtf, df) for every query term found in a document.
 
@@ -141,15 +153,13 @@ def top_k_per_query(scores: DataFrame, k: int = 10) -> DataFrame:
 
 def bm25_scores(spark: SparkSession, episodes: DataFrame, q: str | None) -> DataFrame:
     """(id, score) of every corpus episode that contains a term of ``q``."""
-    requests = single_query(spark, q)
-    matches = doc_term_matches(episodes, query_terms(requests), cluster_by_id=False)
+    matches = single_query_matches(spark, episodes, q)
     return bm25_from_matches(matches, episodes).select("id", "score")
 
 
 def match_transcripts(spark: SparkSession, episodes: DataFrame, q: str | None) -> DataFrame:
     """(id, matched): corpus episodes with a term of ``q`` and how many distinct ones."""
-    requests = single_query(spark, q)
-    matches = doc_term_matches(episodes, query_terms(requests), cluster_by_id=False)
+    matches = single_query_matches(spark, episodes, q)
     return matches.groupBy("id").agg(F.count(F.lit(1)).alias("matched"))
 
 

@@ -31,6 +31,11 @@ def test_bm25_scores(spark):
     assert matched == {"1": 2, "2": 1, "3": 1}
 
 
+def test_words_outside_a_query_are_not_shuffled(spark):
+    plan = search.bm25_scores(spark, corpus(spark), "cold case")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_top_k_order_and_fields(spark):
     top = search.search_top_k(spark, corpus(spark), "cold case", k=2).orderBy("rank").collect()
     assert [(r.rank, r.id, r.title) for r in top] == [(1, "1", "t1"), (2, "3", "t3")]
