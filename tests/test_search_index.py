@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from podsift.operators import search
+from podsift.functions.text import word_counts
+from podsift.operators import search, search_index
 from podsift.operators.search_index import CHANGES, SearchIndex, latest_texts
 from podsift.sources.versions import VersionedFolder
 
@@ -47,6 +49,21 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, tmp_path):
     assert index.refresh(episodes(spark, texts)).count() == 0 and index.versions.latest() == latest
 
 
+def test_words_are_counted_within_their_row(spark):
+    rows = spark.createDataFrame([(["b", "a", "b", "é", "b"],), ([],)], "words array<string>")
+    counts = [r.counts for r in rows.select(word_counts(F.col("words")).alias("counts")).collect()]
+    assert counts == [[("a", 1), ("b", 3), ("é", 1)], []]
+
+
+def test_a_large_index_is_sorted_in_more_parts(spark, tmp_path, monkeypatch):
+    texts = episodes(spark, {f"e{i}": f"word{i} other{i}" for i in range(100)})
+    monkeypatch.setattr(search_index, "TOKENS_TOGETHER", 10)
+    index = SearchIndex(spark, str(tmp_path))
+    index.refresh(texts)
+    assert index.postings().select(F.input_file_name()).distinct().count() > 8
+    same_rows(index.postings(), search.term_postings(texts))
+
+
 def test_changes_are_named(spark, tmp_path):
     index = SearchIndex(spark, str(tmp_path))
     index.refresh(episodes(spark, {"a": "one two", "b": "one", "c": "x y", "d": None}))
