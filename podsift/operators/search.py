@@ -5,10 +5,9 @@ legacy ``"null"`` spelling counts as no transcript).  A token is a maximal
 run of Unicode letters or digits of the lower-cased text.  Queries follow the
 same rule; their terms are ORed and a repeated query term counts each time.
 
-Many queries are scored in one plan.  Documents are clustered by id once, so
-per-document term counts, the join with the query terms and the per
-(query, document) sums all run without a further shuffle; only the top ten
-of each query per task cross the network before the final ranking.
+A single query's terms are known to every task, so other words never leave it.  The
+queries of a log are scored together, a group of transcripts at a time
+(``podsift.operators.many_queries``).
 """
 
 from __future__ import annotations
@@ -17,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podsift.functions.state import effective_transcript, has_transcript
-from podsift.functions.text import normalized_query, tokens
+from podsift.functions.text import normalized_query, tokens, word_counts
+from podsift.operators.many_queries import answers
 from podsift.operators.partitioning import cluster, spread
+from podsift.sources.sinks import stored
 
 # BM25 parameters (Robertson and Zaragoza, 2009).
 K1 = 1.2
@@ -174,13 +175,25 @@ def search_top_k(spark: SparkSession, episodes: DataFrame, q: str | None, k: int
     return hits.select("rank", "id", "score", "title", "published", "audiourl", "transcription")
 
 
+def logged_answers(requests: DataFrame, episodes: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """(query, matches) and the ``k`` best (query, rank, id, score) of each distinct ``query`` that matches."""
+    qterms = stored(query_terms(requests), "query-terms")
+    size = corpus_size(episodes).first()
+    docs = corpus(episodes).select("id", F.size("toks").alias("dl"), F.inline(word_counts(F.col("toks"))))
+    found = docs.join(qterms.select("term").distinct(), "term", "left_semi")
+    gain = saturated(F.col("tf"), F.col("dl"), F.lit(size.avgdl))
+    postings = stored(found.select("term", "id", gain.alias("gain")), "query-postings")
+    df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    weight = F.col("qtf") * inverse_frequency(F.col("df"), F.lit(size.n_docs))
+    return answers(qterms.join(df, "term").select("query", "term", weight.alias("weight")), postings, k, SCORE_DECIMALS)
+
+
 def search_log_top_hits(searches: DataFrame, episodes: DataFrame, k: int = 10) -> DataFrame:
     """The top ``k`` hits of every logged request, each distinct query scored once."""
     requests = searches.select("query_id", normalized_query("q").alias("query")).where(
         F.col("query").isNotNull()
     )
-    matches = doc_term_matches(episodes, query_terms(requests))
-    top = top_k_per_query(bm25_from_matches(matches, episodes), k)
+    _, top = logged_answers(requests, episodes, k)
     return requests.join(top, "query").select("query_id", "rank", "id", "score")
 
 
