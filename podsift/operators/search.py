@@ -101,21 +101,6 @@ def single_query_matches(spark: SparkSession, episodes: DataFrame, q: str | None
     return found.join(F.broadcast(df), "term")
 
 
-def doc_term_matches(episodes: DataFrame, qterms: DataFrame, cluster_by_id: bool = True) -> DataFrame:
-    """(query, id, term, tf, dl, qtf, df) for every query term found in a document.
-
-    Documents are clustered by id once; term counts are then computed and
-    joined with the query terms, which Spark broadcasts if their bytes are few.
-    """
-    docs = corpus(episodes, cluster_by_id)
-    vocab = qterms.select("term").distinct()
-    exploded = docs.select("id", F.size("toks").alias("dl"), F.explode("toks").alias("term"))
-    exploded = exploded.join(vocab, "term", "left_semi")
-    tf = exploded.groupBy("id", "term", "dl").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return tf.join(qterms, "term").join(df, "term")
-
-
 def bm25_from_matches(matches: DataFrame, episodes: DataFrame) -> DataFrame:
     """(query, id, score): BM25 summed over the matched query terms.
 
@@ -207,8 +192,7 @@ def query_log_summary(searches: DataFrame, episodes: DataFrame) -> DataFrame:
         F.min("asked_at").alias("first_asked"),
         F.max("asked_at").alias("last_asked"),
     )
-    matches = doc_term_matches(episodes, query_terms(requests))
-    hits = matches.select("query", "id").distinct().groupBy("query").agg(F.count(F.lit(1)).alias("matches"))
+    hits, _ = logged_answers(requests, episodes, 0)
     return per_query.join(hits, "query", "left").select(
         "query", "requests", "first_asked", "last_asked", F.coalesce("matches", F.lit(0)).cast("long").alias("matches")
     )
