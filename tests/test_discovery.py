@@ -56,6 +56,16 @@ def test_mentions_against_a_plain_search(spark):
     assert phrases.phrase_mentions(table.limit(0), episodes).count() == 0
 
 
+def test_long_and_many_phrases_take_one_pass(spark):
+    text = " ".join(random.Random(3).choices("ab", k=60))
+    words = text.split()
+    tracked = {" ".join(words[i : i + n]) for i in range(0, 60, 3) for n in (1, 2, 3, 4, 5, 7, 8, 9, 16, 31, 60)}
+    places = {p: sum(words[i : i + len(p.split())] == p.split() for i in range(60)) for p in tracked}
+    assert phrases._Phrases([*tracked, text + " a", "b c"]).mentions(text) == places
+    many = spark.range(5000).select(F.concat_ws(" ", F.lit("word " * 200), "id").alias("phrase"))
+    assert phrases._in_blocks(many, phrases.BLOCK_CHARACTERS).select("block").distinct().count() == 1
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
