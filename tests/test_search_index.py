@@ -64,6 +64,15 @@ def test_a_large_index_is_sorted_in_more_parts(spark, tmp_path, monkeypatch):
     same_rows(index.postings(), search.term_postings(texts))
 
 
+def test_parts_of_an_index_are_not_put_together(spark, tmp_path, monkeypatch):
+    texts = episodes(spark, {f"e{i}": f"word{i} other{i}" for i in range(100)})
+    monkeypatch.setattr(search_index, "TOKENS_TOGETHER", 50)
+    index = SearchIndex(spark, str(tmp_path))
+    index.refresh(texts)
+    assert 3 <= index.postings().select(F.input_file_name()).distinct().count() <= 4
+    same_rows(index.postings(), search.term_postings(texts))
+
+
 def test_changes_are_named(spark, tmp_path):
     index = SearchIndex(spark, str(tmp_path))
     index.refresh(episodes(spark, {"a": "one two", "b": "one", "c": "x y", "d": None}))
