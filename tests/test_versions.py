@@ -78,3 +78,13 @@ def test_error_rates(spark):
     rows = [("a", "One two, three", "one TWO three"), ("b", "a b c d", "a x c"), ("c", "?", "a"), ("d", "a b", None)]
     found = recognition_errors(spark.createDataFrame(rows, "id string, trusted string, recognised string")).collect()
     assert {tuple(r) for r in found} == {("a", 3, 0, 0.0), ("b", 4, 2, 0.5), ("d", 2, 2, 1.0)}
+
+
+def test_keys_are_read_without_a_join(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id string, n int", most_segments=3)
+    assert table.keys().count() == 0
+    for n in range(5):
+        table.upsert(spark.createDataFrame([(f"k{n}", n), ("k0", n)][: n + 1], "id string, n int"))
+        keys = table.keys()
+        assert {r.id for r in keys.collect()} == {f"k{i}" for i in range(n + 1)}
+        assert "Join" not in keys._jdf.queryExecution().optimizedPlan().toString()
