@@ -73,6 +73,24 @@ def test_parts_of_an_index_are_not_put_together(spark, tmp_path, monkeypatch):
     same_rows(index.postings(), search.term_postings(texts))
 
 
+def test_changed_texts_are_found_in_small_parts_without_a_sort(spark, tmp_path, monkeypatch):
+    found = []
+    write = SearchIndex._write_postings
+    monkeypatch.setattr(SearchIndex, "_write_postings", lambda self, *given: found.append(given[1]) or write(self, *given))
+    monkeypatch.setattr(search_index, "TOKENS_TOGETHER", 5)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = episodes(spark, {f"e{i}": f"word{i} other{i}" for i in range(100)})
+        index = SearchIndex(spark, str(tmp_path))
+        index.refresh(texts)
+        assert "Sort" not in found[0]._jdf.queryExecution().executedPlan().toString()
+        assert found[0].select(F.spark_partition_id()).distinct().count() > 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    same_rows(index.postings(), search.term_postings(texts))
+
+
 def test_changes_are_named(spark, tmp_path):
     index = SearchIndex(spark, str(tmp_path))
     index.refresh(episodes(spark, {"a": "one two", "b": "one", "c": "x y", "d": None}))
